@@ -88,12 +88,17 @@ def performance_7d(perf: DataFrame, as_of, exact: bool = False) -> DataFrame:
     see the exact value.
     """
     since = as_timestamp(as_of).date() - _dt.timedelta(days=7)
-    out = perf.filter((F.col("date") >= F.lit(since)) & F.col("ad_id").isNotNull()).groupBy("ad_id").agg(
-        F.avg("ctr").alias("ctr_7d"), F.avg("conversion_rate").alias("conv_rate_7d")
-    )
+    recent = perf.filter((F.col("date") >= F.lit(since)) & F.col("ad_id").isNotNull())
     if exact:
-        return out
-    return out.select("ad_id", F.col("ctr_7d").cast("double"), F.col("conv_rate_7d").cast("double"))
+        # Decimal sum over count keeps the mean exact to well beyond four places.
+        def mean(c):
+            return F.try_divide(F.sum(c).cast("decimal(30,4)"), F.count(c).cast("decimal(20,0)"))
+
+        return recent.groupBy("ad_id").agg(mean("ctr").alias("ctr_7d"), mean("conversion_rate").alias("conv_rate_7d"))
+    return recent.groupBy("ad_id").agg(
+        F.avg(F.col("ctr").cast("double")).alias("ctr_7d"),
+        F.avg(F.col("conversion_rate").cast("double")).alias("conv_rate_7d"),
+    )
 
 
 def fraud_signals(clicks: DataFrame, perf: DataFrame, as_of) -> DataFrame:

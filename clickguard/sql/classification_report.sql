@@ -1,0 +1,12 @@
+WITH sc AS (SELECT coalesce(ctr::DOUBLE, 0.0) AS score, CASE WHEN fraud THEN 1 ELSE 0 END AS label FROM ad_performance),
+cm AS (SELECT count_if(label = 0 AND score < 0.5)::DOUBLE AS tn, count_if(label = 0 AND score >= 0.5)::DOUBLE AS fp,
+  count_if(label = 1 AND score < 0.5)::DOUBLE AS fn, count_if(label = 1 AND score >= 0.5)::DOUBLE AS tp FROM sc),
+pr AS (SELECT *, CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS p1, CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS r1,
+  CASE WHEN tn + fn > 0 THEN tn / (tn + fn) ELSE 0 END AS p0, CASE WHEN tn + fp > 0 THEN tn / (tn + fp) ELSE 0 END AS r0 FROM cm),
+f AS (SELECT *, CASE WHEN p1 + r1 > 0 THEN 2 * p1 * r1 / (p1 + r1) ELSE 0 END AS f1, CASE WHEN p0 + r0 > 0 THEN 2 * p0 * r0 / (p0 + r0) ELSE 0 END AS f0,
+  tp + fn AS s1, tn + fp AS s0, tn + fp + fn + tp AS n FROM pr)
+SELECT '0' AS name, p0 AS precision, r0 AS recall, f0 AS f1, s0::BIGINT AS support FROM f
+UNION ALL SELECT '1', p1, r1, f1, s1::BIGINT FROM f
+UNION ALL SELECT 'accuracy', (tn + tp) / n, (tn + tp) / n, (tn + tp) / n, n::BIGINT FROM f
+UNION ALL SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, n::BIGINT FROM f
+UNION ALL SELECT 'weighted avg', (p0 * s0 + p1 * s1) / n, (r0 * s0 + r1 * s1) / n, (f0 * s0 + f1 * s1) / n, n::BIGINT FROM f
