@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickguard.functions.columns import category_norm
-from clickguard.operators.ordering import global_rank, running_sums
+from clickguard.operators.ordering import global_rank
 from clickguard.operators.quantiles import group_quantiles
 
 NUMERIC_FEATURES = ["clicks_day", "impressions", "perf_clicks", "conversions", "ctr", "conversion_rate", "bounce_rate"]
@@ -138,18 +138,14 @@ def stratified_split(
         ranked = ranked.join(F.broadcast(start), "label").join(F.broadcast(w_n), "label")
         in_test = (F.col("_g") - F.col("_first")) < F.round(F.lit(test) * F.col("_n"))
         return ranked.select(*keys, "label", F.when(in_test, "test").otherwise("train").alias("split"))
-    # Group mode: a group's side follows a seeded hash of the group key, ranked
-    # by each group's majority label so both classes keep their share.
-    groups = rows.groupBy(group).agg(F.round(F.avg("label")).cast("int").alias("_gl"), F.count("*").alias("_gn"))
+    # Group mode: whole groups go to one side.  Groups are ordered by their
+    # positive share (then a seeded hash) and every (1/test)-th group is taken,
+    # a systematic sample that keeps each class's share close to ``test``.
+    groups = rows.groupBy(group).agg((F.sum("label") / F.count("*")).alias("_share"))
     h = F.xxhash64(F.lit(seed), F.col(group))
-    ordered = running_sums(groups.withColumn("_h", h), [F.col("_gl"), F.col("_h"), F.col(group)], {"_cum": F.col("_gn")})
-    first = ordered.groupBy("_gl").agg(F.min(F.col("_cum") - F.col("_gn")).alias("_start"), F.sum("_gn").alias("_tot"))
-    sides = ordered.join(F.broadcast(first), "_gl").select(
-        group,
-        F.when((F.col("_cum") - F.col("_start") - F.col("_gn") / 2) < F.lit(test) * F.col("_tot"), "test")
-        .otherwise("train")
-        .alias("split"),
-    )
+    ranked = global_rank(groups.withColumn("_h", h), [F.col("_share"), F.col("_h"), F.col(group)], "_g")
+    picked = F.floor(F.col("_g") * F.lit(test)) != F.floor((F.col("_g") - 1) * F.lit(test))
+    sides = ranked.select(group, F.when(picked, "test").otherwise("train").alias("split"))
     return rows.join(sides, group).select(*keys, "label", "split")
 
 

@@ -104,10 +104,11 @@ class TableStore:
         target = current or self.path(layer, name)
         if current is None and not self._is_partitioned_table(target):
             return None
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(target)
+        if schema is None:
+            return self.spark.read.parquet(target)
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        # Partition columns come last from the reader; restore the declared order.
+        return self.spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
 
     # ---------------------------------------------------- partitioned tables
     def write_partitions(self, df: DataFrame, layer: str, name: str, partition_col: str) -> None:
