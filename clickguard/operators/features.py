@@ -35,23 +35,26 @@ def ad_click_volume(clicks: DataFrame, ads: DataFrame) -> DataFrame:
     )
 
 
-def click_gaps(clicks: DataFrame, key: str = "ad_id") -> DataFrame:
+def click_gaps(clicks: DataFrame, key: str = "ad_id", bucket_seconds: int = 60) -> DataFrame:
     """Seconds between consecutive timed clicks of each ``key`` value, one row per gap.
 
-    The ordering window runs per (key, UTC day), so a hot ad never lands in a
-    single task; the gap across each day boundary is added from per-day
-    first/last times, which is a window over at most one row per day.
+    The ordering window runs per (key, time bucket), so a hot ad never lands
+    in a single task: a bucket holds at most ``bucket_seconds`` of one ad's
+    clicks.  The gap across each bucket edge comes from per-bucket first and
+    last times, a window over one row per non-empty bucket of the ad.
     """
+    bucket_us = bucket_seconds * 1_000_000
+    t = F.unix_micros("click_time")
     timed = clicks.filter(F.col(key).isNotNull() & F.col("click_time").isNotNull()).select(
-        key, F.unix_micros("click_time").alias("_t"), F.to_date("click_time").alias("_d")
+        key, t.alias("_t"), F.floor(t / F.lit(bucket_us)).cast("bigint").alias("_b")
     )
-    w = Window.partitionBy(key, "_d").orderBy("_t")
+    w = Window.partitionBy(key, "_b").orderBy("_t")
     inner = timed.withColumn("_prev", F.lag("_t").over(w)).filter(F.col("_prev").isNotNull()).select(
         key, ((F.col("_t") - F.col("_prev")) / F.lit(1_000_000.0)).alias("gap")
     )
-    days = timed.groupBy(key, "_d").agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"))
-    wd = Window.partitionBy(key).orderBy("_d")
-    edges = days.withColumn("_prev_last", F.lag("_last").over(wd)).filter(F.col("_prev_last").isNotNull()).select(
+    buckets = timed.groupBy(key, "_b").agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"))
+    wb = Window.partitionBy(key).orderBy("_b")
+    edges = buckets.withColumn("_prev_last", F.lag("_last").over(wb)).filter(F.col("_prev_last").isNotNull()).select(
         key, ((F.col("_first") - F.col("_prev_last")) / F.lit(1_000_000.0)).alias("gap")
     )
     return inner.unionByName(edges)

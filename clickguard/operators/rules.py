@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickguard.functions.columns import BROADCAST_IP, IMPOSSIBLE_IP
@@ -36,34 +36,31 @@ def ctr_flags(perf: DataFrame, limit: float = 0.5) -> DataFrame:
 def rule_groups(clicks: DataFrame, perf: DataFrame, as_of, ctr_limit: float = 0.5) -> DataFrame:
     """(ad, IP, device) groups with every measure the rules look at.
 
-    Clicks are reduced once to groups (map-side partial aggregation absorbs hot
-    IPs and ads); the per-IP totals and per-(ad, IP) recent counts are then
-    derived from those groups, not from the raw rows again.  Performance rows
-    are first reduced to one row per ad, so the join never multiplies groups.
+    Clicks are scanned once and reduced to groups (map-side partial
+    aggregation absorbs hot IPs and ads).  The per-IP totals and per-(ad, IP)
+    recent counts are window sums over those groups: one shuffle by IP serves
+    both windows, and a window partition holds one IP's distinct (ad, device)
+    groups, not its clicks.  Performance rows are first reduced to one row per
+    ad, so that join never multiplies groups.
     """
     since = as_timestamp(as_of) - _dt.timedelta(minutes=1)
     groups = clicks.groupBy("ad_id", "ip_address", "device_type").agg(
         F.count("*").alias("n_clicks"),
         F.count_if(F.col("click_time") >= ts_lit(since)).alias("_recent"),
     )
-    per_ip = (
-        groups.filter(F.col("ip_address").isNotNull())
-        .groupBy("ip_address")
-        .agg(F.sum("n_clicks").alias("_ip_total"))
-    )
-    per_pair = (
-        groups.filter(F.col("ip_address").isNotNull() & F.col("ad_id").isNotNull() & (F.col("_recent") > 0))
-        .groupBy("ad_id", "ip_address")
-        .agg(F.sum("_recent").alias("_burst"))
+    ip_total = F.sum("n_clicks").over(Window.partitionBy("ip_address"))
+    pair_recent = F.sum("_recent").over(Window.partitionBy("ip_address", "ad_id"))
+    measured = groups.select(
+        "*",
+        F.when(F.col("ip_address").isNotNull(), ip_total).alias("_ip_total"),
+        F.when(F.col("ip_address").isNotNull() & F.col("ad_id").isNotNull(), pair_recent).alias("_burst"),
     )
     per_ad = perf.groupBy("ad_id").agg(
         F.count("*").alias("_perf_rows"),
         F.max(F.coalesce((F.col("ctr") > F.lit(ctr_limit)).cast("int"), F.lit(0))).alias("_ctr_any"),
     )
     return (
-        groups.join(per_ip, "ip_address", "left")
-        .join(per_pair, ["ad_id", "ip_address"], "left")
-        .join(per_ad, "ad_id", "left")
+        measured.join(per_ad, "ad_id", "left")
         .select(
             "ad_id",
             "ip_address",
