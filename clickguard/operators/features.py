@@ -80,6 +80,34 @@ def ad_suspicious_ip_ratio(clicks: DataFrame, threshold: int = 10) -> DataFrame:
     )
 
 
+def ad_ip_concentration(clicks: DataFrame) -> DataFrame:
+    """How concentrated an ad's clicks are on few IPs.
+
+    Per ad with clicks from known IPs: clicks, distinct IPs, the share of the
+    busiest IP, and the Herfindahl index (sum of squared IP shares; 1 means a
+    single IP).  Clicks are reduced to (ad, IP) counts first, so a hot ad costs
+    one row per IP in the second aggregation.
+    """
+    pairs = (
+        clicks.filter(F.col("ad_id").isNotNull() & F.col("ip_address").isNotNull())
+        .groupBy("ad_id", "ip_address")
+        .agg(F.count("*").alias("n"))
+    )
+    agg = pairs.groupBy("ad_id").agg(
+        F.sum("n").alias("clicks"),
+        F.count("*").alias("unique_ips"),
+        F.max("n").alias("_top"),
+        F.sum(F.col("n") * F.col("n")).alias("_sq"),
+    )
+    return agg.select(
+        "ad_id",
+        F.col("clicks").cast("bigint").alias("clicks"),
+        "unique_ips",
+        (F.col("_top") / F.col("clicks")).alias("top_ip_share"),
+        (F.col("_sq") / (F.col("clicks") * F.col("clicks"))).alias("ip_herfindahl"),
+    )
+
+
 def ad_temp_email_ratio(conns: DataFrame) -> DataFrame:
     """Mean disposable-domain flag of an ad's sign-ups; NULL e-mails count as 0."""
     return (

@@ -16,11 +16,16 @@ def ip_activity(clicks: DataFrame) -> DataFrame:
     return clicks.groupBy("ip_address").agg(F.count("*").alias("total_clicks"))
 
 
-def recent_bursts(clicks: DataFrame, as_of, minutes: int = 1) -> DataFrame:
-    """Clicks per (ad, IP) at or after ``as_of - minutes``; no upper bound."""
-    since = as_timestamp(as_of) - _dt.timedelta(minutes=minutes)
+def recent_window(as_of, before: _dt.timedelta, bounded: bool):
+    """``click_time >= as_of - before``; with ``bounded`` also ``<= as_of``, so future-dated clicks drop out."""
+    cond = F.col("click_time") >= ts_lit(as_timestamp(as_of) - before)
+    return cond & (F.col("click_time") <= ts_lit(as_of)) if bounded else cond
+
+
+def recent_bursts(clicks: DataFrame, as_of, minutes: int = 1, bounded: bool = False) -> DataFrame:
+    """Clicks per (ad, IP) at or after ``as_of - minutes``; no upper bound unless ``bounded``."""
     return (
-        clicks.filter(F.col("click_time") >= ts_lit(since))
+        clicks.filter(recent_window(as_of, _dt.timedelta(minutes=minutes), bounded))
         .groupBy("ad_id", "ip_address")
         .agg(F.count("*").alias("clicks_in_minute"))
     )

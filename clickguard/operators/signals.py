@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickguard.functions.columns import BROADCAST_IP
+from clickguard.operators.rules import recent_window
 from clickguard.session import as_timestamp, ts_lit
 
 _HOUR_US = 3_600_000_000
@@ -71,24 +72,29 @@ def night_click_rate(clicks: DataFrame) -> DataFrame:
     )
 
 
-def ads_per_ip_24h(clicks: DataFrame, as_of) -> DataFrame:
-    """Distinct ads per (calendar day, IP) among clicks at or after ``as_of - 24 h``."""
-    since = as_timestamp(as_of) - _dt.timedelta(hours=24)
+def ads_per_ip_24h(clicks: DataFrame, as_of, bounded: bool = False) -> DataFrame:
+    """Distinct ads per (calendar day, IP) among clicks at or after ``as_of - 24 h``.
+
+    With ``bounded`` clicks after ``as_of`` are left out as well.
+    """
     return (
-        clicks.filter((F.col("click_time") >= ts_lit(since)) & F.col("ip_address").isNotNull())
+        clicks.filter(recent_window(as_of, _dt.timedelta(hours=24), bounded) & F.col("ip_address").isNotNull())
         .groupBy(F.to_date("click_time").alias("as_of_date"), "ip_address")
         .agg(F.count_distinct("ad_id").cast("int").alias("uniq_ads_ip_24h"))
     )
 
 
-def performance_7d(perf: DataFrame, as_of, exact: bool = False) -> DataFrame:
+def performance_7d(perf: DataFrame, as_of, exact: bool = False, bounded: bool = False) -> DataFrame:
     """Unweighted mean ctr and conversion rate per ad over dates >= as_of's date - 7.
 
     With ``exact`` the means stay decimal, so later rounding and comparisons
-    see the exact value.
+    see the exact value.  With ``bounded`` dates after as_of's date are left out.
     """
-    since = as_timestamp(as_of).date() - _dt.timedelta(days=7)
-    recent = perf.filter((F.col("date") >= F.lit(since)) & F.col("ad_id").isNotNull())
+    day = as_timestamp(as_of).date()
+    window = F.col("date") >= F.lit(day - _dt.timedelta(days=7))
+    if bounded:
+        window = window & (F.col("date") <= F.lit(day))
+    recent = perf.filter(window & F.col("ad_id").isNotNull())
     if exact:
         # Decimal sum over count keeps the mean exact to well beyond four places.
         def mean(c):

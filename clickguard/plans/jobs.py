@@ -260,6 +260,12 @@ def ad_suspicious_ip_ratio(spark: SparkSession, root: str, threshold: int = 10)
     return features.ad_suspicious_ip_ratio(clicks, threshold)
 
 
+def ad_ip_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Per ad, the top-IP share and Herfindahl index of IP shares over clean clicks."""
+    clicks, _, _ = _clean_inputs(JobContext(spark, root))
+    return features.ad_ip_concentration(clicks)
+
+
 def ad_temp_email_ratio(spark: SparkSession, root: str) -> DataFrame:
     _, _, conns = _clean_inputs(JobContext(spark, root))
     return features.ad_temp_email_ratio(conns)

@@ -29,8 +29,10 @@ def run_key(spark: SparkSession, root: str, as_of) -> str:
     parts = [root, str(as_of)]
     for name in INPUTS:
         fs, hpath = _hadoop(spark, table_path(root, name))
+        # Works for a single file and for a folder of part files alike.
+        summary = fs.getContentSummary(hpath)
         status = fs.getFileStatus(hpath)
-        parts.append(f"{name}:{status.getLen()}:{status.getModificationTime()}")
+        parts.append(f"{name}:{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}")
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 

@@ -174,12 +174,18 @@ class TableStore:
         return self.read(layer, name, schema).select(*columns)
 
 
-def export_csv(store: TableStore, df: DataFrame, name: str, order_by: list | None = None) -> str:
-    """Write a report as CSV with a header into a new export version; order survives part files."""
+def export_csv(store: TableStore, df: DataFrame, name: str, order_by: list | None = None, limit: int | None = None) -> str:
+    """Write a report as CSV with a header into a new export version; order survives part files.
+
+    ``limit`` writes a snapshot of the first rows in that order (a sample for
+    a quick look, not the report itself).
+    """
     root = store.path("exports", name)
     versions = [int(m.group(1)) for m in (_VERSION.match(c) for c in store._children(root)) if m]
     target = f"{root}/v{(max(versions) + 1 if versions else 1):06d}"
     out = df.orderBy(*order_by) if order_by is not None else df
+    if limit is not None:
+        out = out.limit(limit)
     out.write.mode("errorifexists").option("header", True).csv(target)
     return target
 

@@ -275,6 +275,9 @@ UNION ALL SELECT 'ad_performance', count(*), min(date)::TIMESTAMP, max(date)::TI
     s["ad_click_volume"] = q(RC, ADS, CLICKS_VIEW, ADS_VIEW, AD_FEATURE_PARTS.split(",\npairs AS")[0], body="SELECT * FROM volume")
     s["ad_click_gaps"] = q(RC, CLICKS_VIEW, GAPS, body="SELECT * FROM gaps")
     s["ad_suspicious_ip_ratio"] = q(RC, ADS, CONN, CLICKS_VIEW, ADS_VIEW, CONN_VIEW, AD_FEATURE_PARTS, body="SELECT * FROM susp")
+    s["ad_ip_concentration"] = q(RC, CLICKS_VIEW, """pr AS (SELECT ad_id, ip_address, count(*) AS n FROM cv WHERE ad_id IS NOT NULL AND ip_address IS NOT NULL GROUP BY ALL)""",
+        body="""SELECT ad_id, sum(n)::BIGINT AS clicks, count(*) AS unique_ips, max(n)::DOUBLE / sum(n) AS top_ip_share,
+  sum(n * n)::DOUBLE / (sum(n) * sum(n)) AS ip_herfindahl FROM pr GROUP BY ad_id""")
     s["ad_temp_email_ratio"] = q(RC, ADS, CONN, CLICKS_VIEW, ADS_VIEW, CONN_VIEW, AD_FEATURE_PARTS, body="SELECT * FROM temp")
     s["ad_click_farm_score"] = q(RC, ADS, CONN, CLICKS_VIEW, ADS_VIEW, CONN_VIEW, AD_FEATURE_PARTS, body="SELECT * FROM farm")
     s["ad_invalid_device_ratio"] = q(RC, ADS, CONN, CLICKS_VIEW, ADS_VIEW, CONN_VIEW, AD_FEATURE_PARTS, body="SELECT ad_id, ratio_invalid_devices FROM shares")
