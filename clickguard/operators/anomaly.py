@@ -110,13 +110,14 @@ def isolation_forest(
     max_samples: int = 256, seed: int = 42,
 ) -> DataFrame:
     """``anomaly_score`` (s minus its (1 - contamination) quantile) and ``is_outlier`` per row."""
-    spark = rows.sparkSession
-    n = rows.count()
+    # The rows are read by several passes (count, sampling, scoring); a
+    # reliable checkpoint computes them once and cuts the lineage.
+    vec = rows.select(*keys, *[F.col(c).cast("double").alias(c) for c in cols]).checkpoint(eager=True)
+    n = vec.count()
     psi = min(max_samples, n)
     if psi == 0:
-        return rows.select(*keys, F.lit(None).cast("double").alias("anomaly_score"), F.lit(None).cast("boolean").alias("is_outlier"))
+        return vec.select(*keys, F.lit(None).cast("double").alias("anomaly_score"), F.lit(None).cast("boolean").alias("is_outlier"))
     max_depth = int(math.ceil(math.log2(psi))) if psi > 1 else 0
-    vec = rows.select(*keys, *[F.col(c).cast("double").alias(c) for c in cols])
 
     # Sampling by hash: a cut-off keeping about 3 psi rows per tree, raised until every tree has psi.
     cut = min(1.0, 3.0 * psi / n)

@@ -148,13 +148,15 @@ class TableStore:
         Only the partitions (dates) that hold update keys are read and rewritten.
         Update batches with repeated keys are rejected.
         """
-        repeated = updates.groupBy(*keys).count().filter("count > 1").limit(1).count()
-        if repeated:
-            raise ValueError(f"update batch for {layer}/{name} repeats a key of {keys}")
         columns = [f.name for f in schema.fields]
         staged_updates = self.staging_path(f"{name}-updates")
         updates.select(*columns).write.parquet(staged_updates)
         fresh = self.spark.read.schema(schema).parquet(staged_updates)
+        # Checked on the staged copy, so the update plan runs only once.
+        repeated = fresh.groupBy(*keys).count().filter("count > 1").limit(1).count()
+        if repeated:
+            self._delete_own(staged_updates)
+            raise ValueError(f"update batch for {layer}/{name} repeats a key of {keys}")
 
         current = self.read(layer, name, schema)
         if current is None:
