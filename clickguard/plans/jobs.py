@@ -31,6 +31,7 @@ def fraud_rule_hits(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out: st
 
 
 def fraud_rule_preview(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, n: int = 20) -> DataFrame:
+    """The rule report as a quick preview: the broadcast address counts as an edge-IP reason, and only the 20 largest groups are shown."""
     ctx = JobContext(spark, root)
     return rules.fraud_rules_preview(ctx.table("raw_clicks"), ctx.table("ad_performance"), as_of, n)
 
@@ -40,55 +41,67 @@ def _hits(ctx: JobContext, as_of) -> DataFrame:
 
 
 def suspect_click_rows(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Every timed click from an IP named in the rule report, for drill-down."""
     ctx = JobContext(spark, root)
     return rules.suspect_clicks(ctx.table("raw_clicks"), _hits(ctx, as_of))
 
 
 def top_suspect_ips(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, n: int = 15) -> DataFrame:
+    """The IPs with the largest summed rule-report totals."""
     ctx = JobContext(spark, root)
     return rules.top_by_sum(_hits(ctx, as_of), "ip_address", n)
 
 
 def top_suspect_ads(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, n: int = 10) -> DataFrame:
+    """The ads with the largest summed rule-report totals."""
     ctx = JobContext(spark, root)
     return rules.top_by_sum(_hits(ctx, as_of), "ad_id", n)
 
 
 def suspect_clicks_hourly(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Suspect clicks per UTC hour from the first to the last hour, empty hours as zero."""
     ctx = JobContext(spark, root)
     return rules.suspect_clicks_hourly(rules.suspect_clicks(ctx.table("raw_clicks"), _hits(ctx, as_of)))
 
 
 def recent_click_bursts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Clicks per (ad, IP) in the minute before ``as_of``, the input of the burst rule."""
     return rules.recent_bursts(JobContext(spark, root).table("raw_clicks"), as_of)
 
 
 def ip_total_clicks(spark: SparkSession, root: str) -> DataFrame:
+    """All-time clicks per IP text as stored."""
     return rules.ip_activity(JobContext(spark, root).table("raw_clicks"))
 
 
 def performance_ctr_flags(spark: SparkSession, root: str, limit: float = 0.5) -> DataFrame:
+    """Flag each daily performance row whose click-through rate exceeds ``limit``."""
     return rules.ctr_flags(JobContext(spark, root).table("ad_performance"), limit)
 
 
 # ---------------------------------------------------------------- signals
 def trailing_click_counts(spark: SparkSession, root: str) -> DataFrame:
+    """For each click, the clicks of its (ad, IP) in the five minutes up to it."""
     return signals.trailing_click_count(JobContext(spark, root).table("raw_clicks"))
 
 
 def daily_click_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per (day, ad, IP): clicks, distinct devices and referrers, largest five-minute burst."""
     return signals.daily_click_stats(JobContext(spark, root).table("raw_clicks")).drop("_night")
 
 
 def ads_per_ip_last_24h(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Distinct ads per (day, IP) among the clicks of the 24 hours before ``as_of``."""
     return signals.ads_per_ip_24h(JobContext(spark, root).table("raw_clicks"), as_of)
 
 
 def ad_performance_7d(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per ad, the plain mean click-through and conversion rates of its last seven days of reports."""
     return signals.performance_7d(JobContext(spark, root).table("ad_performance"), as_of)
 
 
 def night_click_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each (day, ad, IP) group's clicks between 00:00 and 06:00 UTC."""
     return signals.night_click_rate(JobContext(spark, root).table("raw_clicks"))
 
 
@@ -103,6 +116,7 @@ def upsert_fraud_signals(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, ou
 
 
 def store_signals(ctx: JobContext, updates: DataFrame) -> DataFrame:
+    """Upsert signal rows into the stored signal table, seeding it from the earlier run's table once."""
     schema = schema_of("prior_signals")
     if ctx.store.read("features", "fraud_signals", schema) is None:
         prior = ctx.table("prior_signals").dropDuplicates(KEYS["prior_signals"])
@@ -112,6 +126,7 @@ def store_signals(ctx: JobContext, updates: DataFrame) -> DataFrame:
 
 # ------------------------------------------------- staging and data quality
 def stage_clicks(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """Replace the staging click table: validated IP, normalized device, referrer domain, five quality flags."""
     ctx = JobContext(spark, root, out)
     return ctx.store.replace(cleaning.stage_clicks(ctx.table("raw_clicks"), as_of), "staging", "clicks_clean")
 
@@ -127,6 +142,7 @@ def dedup_staged_clicks(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out
 
 
 def data_quality_kpis(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """One row of staging quality counts and the number of repeated clicks that dedup removes."""
     ctx = JobContext(spark, root)
     staged = cleaning.stage_clicks(ctx.table("raw_clicks"), as_of)
     return cleaning.quality_kpis(staged, cleaning.dedup_clicks(staged))
@@ -141,15 +157,18 @@ def flag_invalid_emails(spark: SparkSession, root: str, out: str | None = None)
 
 
 def ad_category_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Ads per category after fuzzy-mapping free-text categories to the vocabulary."""
     return category_distribution(JobContext(spark, root).table("ads"))
 
 
 def profile_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts and time ranges of the raw tables; an unreadable table is reported as missing."""
     ctx = JobContext(spark, root)
     return quality.profile_tables(spark, {n: (lambda n=n: ctx.table(n)) for n in ["ads", "raw_clicks", "ad_connections", "ad_performance"]})
 
 
 def check_table_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated keys, NULL keys and orphan ad ids of the raw tables and the stored signal table."""
     ctx = JobContext(spark, root)
     names = [*RAW_TABLES, "prior_signals"]
     return quality.check_keys({n: ctx.table(n) for n in names}, KEYS)
@@ -177,37 +196,45 @@ def conform_raw_tables(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out:
 
 
 def latest_clicks(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The newest raw clicks by click time."""
     return cleaning.latest_rows(JobContext(spark, root).table("raw_clicks"), "click_time", "click_id", n)
 
 
 def device_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Clicks per device label, lower-cased and trimmed."""
     return cleaning.device_labels(JobContext(spark, root).table("raw_clicks"))
 
 
 # ------------------------------------------------------------ clean layer
 def clean_click_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Replace the script-cleaned click table: device labels, impossible IP blanked, untimed clicks dropped."""
     ctx = JobContext(spark, root, out)
     return ctx.store.replace(cleaning.clean_clicks(ctx.table("raw_clicks")), "clean", "clicks")
 
 
 def clean_connection_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Replace the script-cleaned sign-up table: repaired or NULL e-mails, impossible IP blanked."""
     ctx = JobContext(spark, root, out)
     return ctx.store.replace(cleaning.clean_connections(ctx.table("ad_connections")), "clean", "connections")
 
 
 def clean_ads_view(spark: SparkSession, root: str) -> DataFrame:
+    """The clean ad dimension: ads with an id, title-cased names, repeated rows removed."""
     return cleaning.ads_view(JobContext(spark, root).table("ads"))
 
 
 def clean_clicks_view(spark: SparkSession, root: str) -> DataFrame:
+    """The clean click view: timed clicks with an IPv4-shaped address and lower-cased device."""
     return cleaning.clicks_view(JobContext(spark, root).table("raw_clicks"))
 
 
 def clean_performance_view(spark: SparkSession, root: str) -> DataFrame:
+    """The clean performance view: reports with non-negative impressions and clicks."""
     return cleaning.performance_view(JobContext(spark, root).table("ad_performance"))
 
 
 def clean_connections_view(spark: SparkSession, root: str) -> DataFrame:
+    """The clean sign-up view: e-mails lower-cased when already well formed, else NULL."""
     return cleaning.connections_view(JobContext(spark, root).table("ad_connections"))
 
 
@@ -226,6 +253,7 @@ def refresh_clean_layer(spark: SparkSession, root: str, out: str | None = None)
 
 
 def refresh_clean(ctx: JobContext) -> DataFrame:
+    """Write the four clean tables as new versions and count their rows."""
     parts = []
     for name, (source, view) in CLEAN_LAYER.items():
         stored = ctx.store.replace(view(ctx.table(source)), "clean_layer", name)
@@ -246,16 +274,19 @@ def _clean_inputs(ctx: JobContext):
 
 
 def ad_click_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Per ad: clicks, distinct IPs, clicks per IP, advertiser and category."""
     clicks, ads, _ = _clean_inputs(JobContext(spark, root))
     return features.ad_click_volume(clicks, ads)
 
 
 def ad_click_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per ad, the mean and exact median seconds between consecutive clicks."""
     clicks, _, _ = _clean_inputs(JobContext(spark, root))
     return features.ad_click_gaps(clicks)
 
 
 def ad_suspicious_ip_ratio(spark: SparkSession, root: str, threshold: int = 10) -> DataFrame:
+    """Per ad, the share of its IPs with more than ``threshold`` clicks on it."""
     clicks, _, _ = _clean_inputs(JobContext(spark, root))
     return features.ad_suspicious_ip_ratio(clicks, threshold)
 
@@ -267,21 +298,25 @@ def ad_ip_concentration(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ad_temp_email_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Per ad, the share of sign-ups from disposable e-mail domains."""
     _, _, conns = _clean_inputs(JobContext(spark, root))
     return features.ad_temp_email_ratio(conns)
 
 
 def ad_click_farm_score(spark: SparkSession, root: str) -> DataFrame:
+    """Per ad, the most distinct ads signed up on by any one of its IPs."""
     _, _, conns = _clean_inputs(JobContext(spark, root))
     return features.ad_click_farm_score(conns)
 
 
 def ad_invalid_device_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Per ad, the share of clicks without a usable device label."""
     clicks, _, _ = _clean_inputs(JobContext(spark, root))
     return features.ad_invalid_device_ratio(clicks)
 
 
 def ad_broadcast_ip_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Per ad, the share of clicks from the broadcast address."""
     clicks, _, _ = _clean_inputs(JobContext(spark, root))
     return features.ad_broadcast_ip_ratio(clicks)
 
@@ -305,31 +340,37 @@ def _risk_inputs(ctx: JobContext):
 
 
 def ip_click_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Per IP, performance clicks and conversions of the ads it clicked, and their ratio."""
     m = features.ip_risk_measures(*_risk_inputs(JobContext(spark, root)))
     return m.select("ip_address", "total_clicks", "total_conversions", "click_to_conv_ratio")
 
 
 def ip_click_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per IP, the mean seconds between consecutive rows of its ad-joined click context."""
     m = features.ip_risk_measures(*_risk_inputs(JobContext(spark, root)))
     return m.select("ip_address", "avg_time_between_clicks_sec")
 
 
 def ip_device_count(spark: SparkSession, root: str) -> DataFrame:
+    """Per IP, the distinct device labels among its ad-joined clicks."""
     m = features.ip_risk_measures(*_risk_inputs(JobContext(spark, root)))
     return m.select("ip_address", "unique_devices_per_ip")
 
 
 def ip_email_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Per IP, the mean disposable-e-mail risk of its ad-joined click context."""
     m = features.ip_risk_measures(*_risk_inputs(JobContext(spark, root)))
     return m.select("ip_address", "avg_email_risk_score")
 
 
 def build_ip_risk_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Replace the per-IP risk table: six measures, four flags, a score and a verdict."""
     ctx = JobContext(spark, root, out)
     return store_risk(ctx)
 
 
 def store_risk(ctx: JobContext) -> DataFrame:
+    """Compute and store the per-IP risk table."""
     return ctx.store.replace(features.ip_risk_features(*_risk_inputs(ctx)), "bi", "fraud_features")
 
 
@@ -339,51 +380,62 @@ def _risk(ctx: JobContext) -> DataFrame:
 
 # ------------------------------------------------------------- BI reports
 def campaign_daily_ctr(spark: SparkSession, root: str) -> DataFrame:
+    """Per campaign and day: summed impressions, clicks and their ratio."""
     ctx = JobContext(spark, root)
     return reports.campaign_daily_ctr(ctx.table("ads"), ctx.table("ad_performance"))
 
 
 def campaign_fraud_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per campaign, the percentage of daily reports marked fraud."""
     ctx = JobContext(spark, root)
     return reports.campaign_fraud_rate(ctx.table("ads"), ctx.table("ad_performance"))
 
 
 def conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per campaign: summed clicks and conversions and the conversion percentage."""
     ctx = JobContext(spark, root)
     return reports.conversion_funnel(ctx.table("ads"), ctx.table("ad_performance"))
 
 
 def campaign_bounce_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per campaign, the mean bounce rate of its daily reports as a percentage."""
     ctx = JobContext(spark, root)
     return reports.campaign_bounce_rate(ctx.table("ads"), ctx.table("ad_performance"))
 
 
 def top_click_ips(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The busiest IP texts with the number of distinct ads each clicked."""
     return reports.top_click_ips(JobContext(spark, root).table("raw_clicks"), n)
 
 
 def rapid_multi_ad_ips(spark: SparkSession, root: str, min_ads: int = 3, minutes: float = 10) -> DataFrame:
+    """IPs that signed up on many ads with their whole sign-up history inside a few minutes."""
     return reports.rapid_multi_ad_ips(JobContext(spark, root).table("ad_connections"), min_ads, minutes)
 
 
 def daily_fraud_summary(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """One-row summary of the per-IP risk table for the ``as_of`` day."""
     return reports.daily_fraud_summary(_risk(JobContext(spark, root)), as_of)
 
 
 def high_risk_ips(spark: SparkSession, root: str) -> DataFrame:
+    """Suspected IPs with their measures, highest risk first."""
     return reports.high_risk_ips(_risk(JobContext(spark, root)))
 
 
 def high_risk_device_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Raw clicks per suspected IP and device label."""
     ctx = JobContext(spark, root)
     return reports.high_risk_device_distribution(_risk(ctx), ctx.table("raw_clicks"))
 
 
 def fraud_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Mean risk score and suspected IPs per stored daily risk snapshot."""
     return reports.fraud_trend(JobContext(spark, root).table("risk_snapshots"))
 
 
 def campaign_fraud_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Per campaign: IPs that clicked its ads, suspected click rows and their shares."""
     ctx = JobContext(spark, root)
     return reports.campaign_fraud_impact(ctx.table("ads"), ctx.table("raw_clicks"), _risk(ctx))
 
@@ -398,6 +450,7 @@ def publish_bi_views(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out: s
 
 
 def publish_views(ctx: JobContext, as_of) -> DataFrame:
+    """Rebuild the risk table, register the dashboard views by name, and store today's snapshot."""
     risk = store_risk(ctx)
     clicks = ctx.table("raw_clicks")
     views = {
@@ -435,11 +488,13 @@ def ip_ad_graph_stats(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def top_degree_ips(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The IPs linked to the most distinct ads in the click graph."""
     _, edges = graph.click_graph(JobContext(spark, root).table("raw_clicks"))
     return graph.top_degree_ips(edges, n)
 
 
 def induced_ip_ad_subgraph(spark: SparkSession, root: str, n_ips: int = 20, n_ads: int = 10) -> DataFrame:
+    """Click-graph edges among the earliest-seen IPs and ads, for drawing."""
     return graph.induced_subgraph(JobContext(spark, root).table("raw_clicks"), n_ips, n_ads)
 
 
@@ -459,10 +514,12 @@ def ip_ad_communities(spark: SparkSession, root: str, out: str | None = None, ru
 
 
 def entity_link_edges(spark: SparkSession, root: str) -> DataFrame:
+    """IP, e-mail, device, campaign and app link edges of the enriched click log, with row counts."""
     return identity.entity_edges(JobContext(spark, root).table("enriched_clicks"))
 
 
 def entity_communities(spark: SparkSession, root: str, out: str | None = None, run: str = "default") -> DataFrame:
+    """Louvain communities of the entity link graph: fraud-ring candidates; stored and resumable."""
     ctx = JobContext(spark, root, out)
     edges = identity.entity_edges(ctx.table("enriched_clicks"))
     result, _ = graph.louvain(spark, edges, state_folder=_search_folder(ctx, "entity", run))
@@ -472,20 +529,24 @@ def entity_communities(spark: SparkSession, root: str, out: str | None = None, r
 def shared_identifier_hubs(
     spark: SparkSession, root: str, min_users_per_ip: int = 20, min_users_per_fingerprint: int = 10, min_devices_per_email: int = 3
 ) -> DataFrame:
+    """IPs and fingerprints shared by many users, and e-mails used on many devices."""
     return identity.shared_identifiers(
         JobContext(spark, root).table("enriched_clicks"), min_users_per_ip, min_users_per_fingerprint, min_devices_per_email
     )
 
 
 def email_country_hops(spark: SparkSession, root: str, within_seconds: int = 3600) -> DataFrame:
+    """E-mails whose consecutive clicks change country within ``within_seconds``."""
     return identity.email_country_hops(JobContext(spark, root).table("enriched_clicks"), within_seconds)
 
 
 def fraud_ring_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and distinct rings labelled as fraud rings in the enriched click log."""
     return identity.ring_summary(JobContext(spark, root).table("enriched_clicks"))
 
 
 def email_alias_groups(spark: SparkSession, root: str) -> DataFrame:
+    """E-mail aliases that differ only by +tags, dots or underscores, grouped by canonical address."""
     ctx = JobContext(spark, root)
     emails = ctx.table("enriched_clicks").select("email").unionByName(ctx.table("ad_connections").select("email"))
     return identity.email_alias_groups(emails)
@@ -493,6 +554,7 @@ def email_alias_groups(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ ingest
 def derive_click_identities(spark: SparkSession, root: str) -> DataFrame:
+    """Stable user id and device fingerprint for every delivered click."""
     return identity.derive_identities(JobContext(spark, root).table("source_clicks"))
 
 
@@ -525,6 +587,7 @@ def ingest_source_clicks(
 
 
 def next_load_number(ctx: JobContext) -> int:
+    """The next free load number of the raw click table."""
     from clickguard.sources.store import list_names
 
     loads = [
@@ -536,29 +599,35 @@ def next_load_number(ctx: JobContext) -> int:
 
 # ----------------------------------------------------------- training data
 def ad_daily_clicks(spark: SparkSession, root: str) -> DataFrame:
+    """Clicks per ad and UTC day, the base of the training rows."""
     return datasets.ad_daily_clicks(JobContext(spark, root).table("raw_clicks"))
 
 
 def join_same_day_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Each ad-day click count with the same day's performance reports of the ad."""
     ctx = JobContext(spark, root)
     return datasets.join_same_day(datasets.ad_daily_clicks(ctx.table("raw_clicks")), ctx.table("ad_performance"))
 
 
 def join_nearest_day_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Each ad-day click count with the ad's report nearest in date, before or after."""
     ctx = JobContext(spark, root)
     return datasets.join_nearest_day(datasets.ad_daily_clicks(ctx.table("raw_clicks")), ctx.table("ad_performance"))
 
 
 def training_rows(ctx: JobContext) -> DataFrame:
+    """The (ad, day) training rows of the fraud models."""
     nearest = datasets.join_nearest_day(datasets.ad_daily_clicks(ctx.table("raw_clicks")), ctx.table("ad_performance"))
     return datasets.training_set(nearest, ctx.table("ads"))
 
 
 def fraud_training_set(spark: SparkSession, root: str) -> DataFrame:
+    """Training rows: seven numeric features, a normalized category and the fraud label."""
     return training_rows(JobContext(spark, root))
 
 
 def heuristic_fraud_label(spark: SparkSession, root: str) -> DataFrame:
+    """Fallback label without a fraud column: busy ad-days without conversions."""
     return datasets.heuristic_label(training_rows(JobContext(spark, root)))
 
 
@@ -571,14 +640,17 @@ def quantile_fraud_label(spark: SparkSession, root: str, q: float = 0.98, out: s
 
 
 def stratified_split(spark: SparkSession, root: str, test: float = 0.25, seed: int = 42, group: str | None = None) -> DataFrame:
+    """Reproducible train/test split that keeps each class's share."""
     return datasets.stratified_split(training_rows(JobContext(spark, root)), test, seed, group)
 
 
 def encode_features(spark: SparkSession, root: str) -> DataFrame:
+    """Training rows as numeric feature vectors: one-hot category, then the seven numbers."""
     return datasets.encode_features(training_rows(JobContext(spark, root)))
 
 
 def class_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Balanced class weights of the training rows."""
     return datasets.class_weights(training_rows(JobContext(spark, root)))
 
 
@@ -588,27 +660,33 @@ def _ctr_scores(ctx: JobContext) -> DataFrame:
 
 
 def precision_recall_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Precision and recall of the reported click-through rate at every threshold, against the fraud label."""
     return metrics.pr_curve(_ctr_scores(JobContext(spark, root))).drop("pos", "neg")
 
 
 def roc_auc(spark: SparkSession, root: str) -> DataFrame:
+    """ROC-AUC of the reported click-through rate against the fraud label."""
     return metrics.roc_auc(_ctr_scores(JobContext(spark, root)))
 
 
 def average_precision(spark: SparkSession, root: str) -> DataFrame:
+    """Average precision of the reported click-through rate against the fraud label."""
     return metrics.average_precision(_ctr_scores(JobContext(spark, root)))
 
 
 def tune_threshold(spark: SparkSession, root: str, target_recall: float = 0.8) -> DataFrame:
+    """Score threshold with the best precision at the target recall, else the best F1."""
     return metrics.tune_threshold(metrics.pr_curve(_ctr_scores(JobContext(spark, root))), target_recall)
 
 
 def confusion_matrix(spark: SparkSession, root: str, target_recall: float = 0.8) -> DataFrame:
+    """Confusion counts at 0.5 and at the tuned threshold."""
     scored = _ctr_scores(JobContext(spark, root))
     return metrics.confusion_matrix(scored, metrics.tune_threshold(metrics.pr_curve(scored), target_recall))
 
 
 def classification_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support at 0.5, with accuracy and averages."""
     scored = _ctr_scores(JobContext(spark, root))
     cm = metrics.confusion(scored, F.lit(0.5))
     return metrics.classification_report(cm)
