@@ -185,3 +185,36 @@ def entity_edges(enriched: DataFrame) -> DataFrame:
         .groupBy("src", "dst", "kind")
         .agg(F.count("*").alias("weight"))
     )
+
+
+def ring_scores(communities: DataFrame, enriched: DataFrame) -> DataFrame:
+    """How well each community's IP nodes match the labelled fraud rings.
+
+    An IP's ring is the largest ``fraud_cluster_id`` on its rows (0 = none).
+    Per community: IP nodes, ring IPs, the dominant ring (most IPs, ties to
+    the smaller id), purity (its share of the ring IPs) and recall (its share
+    of all IPs of that ring).  Every step is a grouped aggregate or a join on
+    one-row-per-key tables.
+    """
+    ip_ring = enriched.groupBy(F.concat(F.lit("ip:"), F.col("ip").cast("string")).alias("node")).agg(
+        F.max("fraud_cluster_id").alias("ring")
+    )
+    nodes = communities.select("node", "community").join(ip_ring, "node", "inner")
+    per_comm = nodes.groupBy("community").agg(
+        F.count("*").alias("ip_nodes"), F.count_if(F.col("ring") > 0).alias("ring_ips")
+    )
+    per_pair = nodes.filter(F.col("ring") > 0).groupBy("community", "ring").agg(F.count("*").alias("n"))
+    top = per_pair.groupBy("community").agg(F.max(F.struct("n", (-F.col("ring")).alias("neg"))).alias("t")).select(
+        "community", (-F.col("t.neg")).alias("top_ring"), F.col("t.n").alias("top_ring_ips")
+    )
+    ring_size = ip_ring.filter(F.col("ring") > 0).groupBy(F.col("ring").alias("top_ring")).agg(F.count("*").alias("_size"))
+    return (
+        per_comm.join(top, "community", "left")
+        .join(ring_size, "top_ring", "left")
+        .select(
+            "community", "ip_nodes", "ring_ips", "top_ring",
+            F.coalesce("top_ring_ips", F.lit(0)).alias("top_ring_ips"),
+            F.when(F.col("ring_ips") > 0, F.col("top_ring_ips") / F.col("ring_ips")).alias("purity"),
+            (F.col("top_ring_ips") / F.col("_size")).alias("ring_recall"),
+        )
+    )

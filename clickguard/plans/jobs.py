@@ -526,6 +526,18 @@ def entity_communities(spark: SparkSession, root: str, out: str | None = None, r
     return ctx.store.replace(result, "graph", "entity_communities")
 
 
+def entity_ring_scores(spark: SparkSession, root: str, out: str | None = None, run: str = "default") -> DataFrame:
+    """Score the entity communities against the labelled rings: purity and recall of each community's dominant ring.
+
+    The community search is the stored, resumable one of ``entity_communities``
+    for the same ``run``, so it is computed at most once.
+    """
+    ctx = JobContext(spark, root, out)
+    enriched = ctx.table("enriched_clicks")
+    result, _ = graph.louvain(spark, identity.entity_edges(enriched), state_folder=_search_folder(ctx, "entity", run))
+    return identity.ring_scores(result, enriched)
+
+
 def shared_identifier_hubs(
     spark: SparkSession, root: str, min_users_per_ip: int = 20, min_users_per_fingerprint: int = 10, min_devices_per_email: int = 3
 ) -> DataFrame:

@@ -218,3 +218,19 @@ def test_two_blocks_give_two_communities(spark):
     assert len(set(rows.values())) == 2
     assert len({rows[f"ip:x{i}"] for i in range(3)} | {rows[f"ad:x{j}"] for j in range(3)}) == 1
     assert q > 0.4
+
+
+def test_ring_scores_of_separate_rings(spark):
+    from clickguard.operators import identity
+
+    # Two made-up rings of three IPs each plus one unlabelled IP.
+    comms = spark.createDataFrame(
+        [("ip:1", 0), ("ip:2", 0), ("ip:3", 0), ("ip:4", 1), ("ip:5", 1), ("ip:6", 1), ("ip:7", 1), ("email:x", 0)],
+        "node STRING, community BIGINT",
+    )
+    enriched = spark.createDataFrame(
+        [(1, 5), (2, 5), (3, 5), (4, 9), (5, 9), (6, 9), (7, 0)], "ip BIGINT, fraud_cluster_id INT"
+    )
+    got = {r.community: r for r in identity.ring_scores(comms, enriched).collect()}
+    assert (got[0].ip_nodes, got[0].ring_ips, got[0].top_ring, got[0].purity, got[0].ring_recall) == (3, 3, 5, 1.0, 1.0)
+    assert (got[1].ip_nodes, got[1].ring_ips, got[1].top_ring, got[1].purity) == (4, 3, 9, 1.0)
