@@ -234,3 +234,17 @@ def test_ring_scores_of_separate_rings(spark):
     got = {r.community: r for r in identity.ring_scores(comms, enriched).collect()}
     assert (got[0].ip_nodes, got[0].ring_ips, got[0].top_ring, got[0].purity, got[0].ring_recall) == (3, 3, 5, 1.0, 1.0)
     assert (got[1].ip_nodes, got[1].ring_ips, got[1].top_ring, got[1].purity) == (4, 3, 9, 1.0)
+
+
+def test_community_search_reuses_its_stored_state(spark, out_dir):
+    import os
+
+    edges = [(f"ip:{b}{i}", f"ad:{b}{j}") for b in "xy" for i in range(3) for j in range(3)] + [("ip:x0", "ad:y0")]
+    df = spark.createDataFrame(edges, "src STRING, dst STRING")
+    folder = os.path.join(out_dir, "search")
+    first, q1 = graph.louvain(spark, df, state_folder=folder)
+    records = sorted(os.listdir(os.path.join(folder, "progress")))
+    second, q2 = graph.louvain(spark, df, state_folder=folder)
+    assert q1 == q2
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
+    assert sorted(os.listdir(os.path.join(folder, "progress"))) == records
