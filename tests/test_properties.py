@@ -126,3 +126,43 @@ def test_stratified_split_laws(spark, sf_small):
         part = [r for r in grouped if r.label == lab]
         share = sum(r.split == "test" for r in part) / len(part)
         assert abs(share - 0.25) <= 0.05
+
+
+def test_approximate_distinct_ips_stay_within_bounds(spark, sf_mid):
+    from clickguard.plans import jobs
+
+    approx = {(r.ad_id, r.as_of_date): (r.approx_unique_ips, r.clicks) for r in jobs.approx_unique_ips_per_ad_day(spark, sf_mid).collect()}
+    raw = read_table(spark, sf_mid, "raw_clicks").filter("ad_id IS NOT NULL AND ip_address IS NOT NULL AND click_time IS NOT NULL")
+    exact = raw.groupBy("ad_id", F.to_date("click_time").alias("d")).agg(
+        F.count_distinct("ip_address").alias("u"), F.count("*").alias("n")
+    ).collect()
+    assert len(exact) == len(approx)
+    close = 0
+    for r in exact:
+        est, n = approx[(r.ad_id, r.d)]
+        assert n == r.n
+        assert abs(est - r.u) <= 0.15 * r.u + 1
+        close += abs(est - r.u) <= 0.05 * r.u + 1
+    assert close >= 0.99 * len(exact)
+
+
+def test_approximate_gap_quantiles_rank_within_one_percent(spark, sf_mid):
+    import bisect
+
+    from clickguard.plans import jobs
+
+    got = {r.ad_id: r for r in jobs.approx_click_gap_quantiles(spark, sf_mid).collect()}
+    gaps = features.click_gaps(read_table(spark, sf_mid, "raw_clicks")).collect()
+    per_ad = {}
+    for g in gaps:
+        per_ad.setdefault(g.ad_id, []).append(g.gap)
+    assert set(per_ad) == set(got)
+    for ad, values in per_ad.items():
+        values.sort()
+        n = len(values)
+        assert got[ad].gaps == n
+        slack = max(1, 0.01 * n)
+        for q, est in ((0.5, got[ad].p50), (0.9, got[ad].p90)):
+            lo, hi = bisect.bisect_left(values, est), bisect.bisect_right(values, est) - 1
+            target = q * (n - 1)
+            assert lo <= hi and (lo - slack <= target <= hi + slack), (ad, q, est)
