@@ -248,3 +248,20 @@ def test_community_search_reuses_its_stored_state(spark, out_dir):
     assert q1 == q2
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
     assert sorted(os.listdir(os.path.join(folder, "progress"))) == records
+
+
+def test_feature_slots_follow_code_point_order_and_unseen_is_zero(spark):
+    cols = ", ".join(f"{c} DOUBLE" for c in datasets.NUMERIC_FEATURES)
+    fit_rows = spark.createDataFrame(
+        [("AD1", dt.date(2026, 3, 1), *[1.0] * 7, "b", 0), ("AD2", dt.date(2026, 3, 1), *[2.0] * 7, "", 1),
+         ("AD3", dt.date(2026, 3, 1), *[3.0] * 7, "a", 0)],
+        f"ad_id STRING, as_of_date DATE, {cols}, category_norm STRING, label INT",
+    )
+    model = datasets.feature_encoder().fit(fit_rows)
+    new = spark.createDataFrame(
+        [("AD4", dt.date(2026, 3, 2), *[4.0] * 7, "a", 0), ("AD5", dt.date(2026, 3, 2), *[5.0] * 7, "zzz", 0)],
+        f"ad_id STRING, as_of_date DATE, {cols}, category_norm STRING, label INT",
+    )
+    got = {r.ad_id: r.features for r in datasets.encode_features(new, model).collect()}
+    assert got["AD4"] == [0.0, 1.0, 0.0] + [4.0] * 7
+    assert got["AD5"] == [0.0, 0.0, 0.0] + [5.0] * 7
