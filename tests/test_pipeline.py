@@ -152,3 +152,26 @@ def test_isolation_forest_flags_at_most_two_percent(spark, sf_small, out_dir):
     n = scored.count()
     outliers = scored.filter("is_outlier").count()
     assert 0 < outliers <= 0.02 * n + 1
+
+
+def test_permutation_importance_is_zero_for_an_unused_column(spark):
+    import random
+
+    from clickguard.operators import datasets, models
+
+    rng = random.Random(7)
+    rows = []
+    for i in range(120):
+        clicks = rng.uniform(0, 100)
+        label = int(clicks > 60)
+        # Made-up training rows: the label follows clicks_day; bounce_rate is constant.
+        rows.append((f"AD{i}", dt.date(2026, 3, 1), clicks, rng.uniform(0, 5), 1.0, 1.0, 0.1, 0.1, 0.0, "retail", label))
+    cols = ", ".join(f"{c} DOUBLE" for c in datasets.NUMERIC_FEATURES)
+    df = spark.createDataFrame(rows, f"ad_id STRING, as_of_date DATE, {cols}, category_norm STRING, label INT")
+    train, test = models.split_rows(df)
+    model = models.fit_pipeline(train, models.forest_estimator(trees=20))
+    got = {r.feature: r for r in models.permutation_importance(model, test, repeats=3).collect()}
+    assert set(got) == set(models.INPUT_COLUMNS)
+    assert got["bounce_rate"].importance_mean == 0.0 and got["bounce_rate"].importance_std == 0.0
+    assert got["clicks_day"].importance_mean > 0.1
+    assert all(-1.0 <= r.importance_mean <= 1.0 and r.importance_std >= 0 for r in got.values())
