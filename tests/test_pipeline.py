@@ -175,3 +175,40 @@ def test_permutation_importance_is_zero_for_an_unused_column(spark):
     assert got["bounce_rate"].importance_mean == 0.0 and got["bounce_rate"].importance_std == 0.0
     assert got["clicks_day"].importance_mean > 0.1
     assert all(-1.0 <= r.importance_mean <= 1.0 and r.importance_std >= 0 for r in got.values())
+
+
+def _made_up_rows(spark, n=120, seed=11):
+    import random
+
+    from clickguard.operators import datasets
+
+    rng = random.Random(seed)
+    rows = []
+    for i in range(n):
+        clicks = rng.uniform(0, 100)
+        # Made-up training rows whose label follows clicks_day with some noise.
+        label = int(clicks + rng.gauss(0, 10) > 60)
+        rows.append((f"AD{i}", dt.date(2026, 3, 1), clicks, rng.uniform(0, 5), 1.0, 1.0, 0.1, 0.1, 0.2, "retail", label))
+    cols = ", ".join(f"{c} DOUBLE" for c in datasets.NUMERIC_FEATURES)
+    return spark.createDataFrame(rows, f"ad_id STRING, as_of_date DATE, {cols}, category_norm STRING, label INT")
+
+
+def test_calibrated_probabilities_cover_the_test_rows(spark):
+    from clickguard.operators import models
+
+    train, test = models.split_rows(_made_up_rows(spark))
+    cal = models.calibrated_forest(train, test, folds=3, trees=20).collect()
+    assert len(cal) == test.count()
+    assert all(0.0 <= r.pred_proba_cal <= 1.0 for r in cal)
+
+
+def test_random_search_ranks_every_drawn_setting(spark):
+    from clickguard.operators import models
+
+    train, _ = models.split_rows(_made_up_rows(spark, n=80))
+    ranking, best = models.random_search(train, n=2, folds=2)
+    rows = sorted(ranking.collect(), key=lambda r: r["rank"])
+    assert [r["rank"] for r in rows] == [1, 2]
+    assert all(0.0 <= r.mean_average_precision <= 1.0 for r in rows)
+    assert rows[0].mean_average_precision >= rows[1].mean_average_precision
+    assert best == (rows[0].n_trees, rows[0].max_depth, rows[0].min_leaf)
