@@ -16,6 +16,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
+import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,70 +28,30 @@ SENTENCE_PENALTY = 4.0
 WORD_PENALTY = 12.0
 LONGEST_STEP = 24
 BLOCK_TOKENS = 1 << 20
-MAX_CACHED_WORDS = 500_000
 
 # How the vocabulary splits text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class _Irregular(Exception):
-    """A word borders on more white space than one blank."""
-
-
-class WordTokens(dict):
-    """Token ids of words, as bytes, kept from one text to the next."""
-
-    def __init__(self, encode, before: str, plain: WordTokens | None = None):
-        self.encode, self.before, self.plain = encode, before, self if plain is None else plain
-
-    def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace() or word[-1].isspace():
-            raise _Irregular
-        if len(self) >= MAX_CACHED_WORDS:
-            self.clear()
-        line, newline, rest = word.partition("\n")
-        if newline and not line[-1].isspace() and not rest[0].isspace():
-            ids = self[line] + self.encode("\n") + self.plain[rest]
-        elif word[-1] in ".," and word[-2:-1].isalpha():
-            ids = self[word[:-1]] + self.encode(word[-1])
-        else:
-            ids = self.encode(self.before + word)
-        self[word] = ids
-        return ids
-
-
 class Tokenizer:
     """Byte-level BPE over a vocabulary folder; gives ids as little-endian unsigned 32-bit bytes.
 
-    A token never spans a single blank between two words, so words are encoded
-    one by one and remembered.  Texts with other white space, or with something
-    like a special token, are encoded whole.
+    The folder holds the vocabulary as ``<name>.json`` and as ranks in
+    ``<name>.tiktoken``.  Both give the same ids; the ranks are several times
+    faster, and the other reads texts that contain a special token.
     """
 
     def __init__(self, folder: str, name: str):
-        import tiktoken
-        from tokenizers import Tokenizer as Whole
-
         with open(os.path.join(folder, f"{name}.tiktoken"), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        words = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.whole = Whole.from_file(os.path.join(folder, f"{name}.json"))
-        self.special = [t.content for t in self.whole.get_added_tokens_decoder().values()]
-
-        def encode(text: str) -> bytes:
-            return array("I", words.encode_ordinary(text)).tobytes()
-
-        self.first = WordTokens(encode, "")
-        self.later = WordTokens(encode, " ", self.first)
+        self.ordinary = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.whole = tokenizers.Tokenizer.from_file(os.path.join(folder, f"{name}.json"))
+        self.special = [token.content for token in self.whole.get_added_tokens_decoder().values()]
 
     def encode(self, text: str) -> bytes:
-        if text and not any(s in text for s in self.special):
-            first, *later = text.split(" ")
-            try:
-                return self.first[first] + b"".join(map(self.later.__getitem__, later))
-            except _Irregular:
-                pass
-        return array("I", self.whole.encode(text, add_special_tokens=False).ids).tobytes()
+        if any(token in text for token in self.special):
+            return array("I", self.whole.encode(text, add_special_tokens=False).ids).tobytes()
+        return array("I", self.ordinary.encode_ordinary(text)).tobytes()
 
 
 _tokenizers: dict[tuple[str, str], Tokenizer] = {}

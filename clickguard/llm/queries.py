@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickguard.llm import decontaminate, packing, simhash, toxicity
+from clickguard.llm import decontaminate, line_dedup, packing, simhash, surrogates, toxicity, warc
+from clickguard.llm.stored import stored
 from clickguard.session import prepare_session
 from clickguard.sources.tables import read_table
 
@@ -65,3 +67,43 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return pieces.select(
         F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Archive all pages, read the archives back and list each page's record and payload digest."""
+    prepare_session(spark)
+    folder = warc.new_archive_folder(spark)
+    warc.write_archives(read_table(spark, root, "pages"), folder)
+    records = warc.read_payloads(warc.reassemble(warc.read_records(spark, folder)))
+    page = lambda name: F.regexp_extract(name, "<urn:page:(.*)>", 1).cast("bigint")
+    size = F.octet_length("payload").cast("bigint")
+    found = records.select(
+        page("record_id").alias("page_id"), size.alias("bytes"), "found_digest", F.col("type").alias("record_type"), page("refers_to").alias("refers_to")
+    )
+    found = stored(found)
+    kept = found.where("refers_to is null").select(F.col("page_id").alias("kept_id"), F.col("bytes").alias("kept_bytes"), F.col("found_digest").alias("kept_digest"))
+    return found.join(kept, found["refers_to"] == kept["kept_id"], "left").select(
+        "page_id",
+        F.coalesce("bytes", "kept_bytes").alias("payload_bytes"),
+        F.coalesce("found_digest", "kept_digest").alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def texts_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the later copies of passages that several lines or documents repeat."""
+    prepare_session(spark)
+    return line_dedup.remove_repeated_lines(read_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def texts_without_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """All documents with surrogates for personal data.
+
+    The key is the session setting ``spark.clickguard.surrogateKey``; without it
+    a new random key serves this call alone.
+    """
+    prepare_session(spark)
+    key = spark.conf.get("spark.clickguard.surrogateKey", None)
+    key = key.encode()[:64] if key else secrets.token_bytes(32)
+    return surrogates.replace_personal_data(read_table(spark, root, "documents").select("doc_id", "text"), key)
