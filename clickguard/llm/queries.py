@@ -8,7 +8,7 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickguard.llm import decontaminate, line_dedup, packing, simhash, surrogates, toxicity, warc
+from clickguard.llm import decontaminate, line_dedup, packing, perplexity, simhash, surrogates, toxicity, warc
 from clickguard.llm.stored import stored
 from clickguard.session import prepare_session
 from clickguard.sources.tables import read_table
@@ -107,3 +107,10 @@ def texts_without_personal_data(spark: SparkSession, root: str) -> DataFrame:
     key = spark.conf.get("spark.clickguard.surrogateKey", None)
     key = key.encode()[:64] if key else secrets.token_bytes(32)
     return surrogates.replace_personal_data(read_table(spark, root, "documents").select("doc_id", "text"), key)
+
+
+def document_perplexity(spark: SparkSession, root: str) -> DataFrame:
+    """Perplexity of every document under a model of the text that labels call good, and whether to keep it."""
+    prepare_session(spark)
+    good = read_table(spark, root, "labels").where("quality = 1")
+    return perplexity.text_perplexity(read_table(spark, root, "documents"), good).withColumnRenamed("id", "doc_id")
