@@ -175,7 +175,8 @@ def text_perplexity(
     ids = trusted.select(F.col(id_col).alias("id")).where("id is not null").distinct()
     ids = ids.withColumn("trusted", F.pmod(F.xxhash64("id"), F.lit(HELD_BACK)) != 0)
     rows = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    flagged = rows.select("id", "text").join(ids, "id", "left").select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
+    # The trusted ids grow with the corpus, so they are joined by a shuffle at every size.
+    flagged = rows.select("id", "text").join(ids.hint("merge"), "id", "left").select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
     bits = stored(gram_bits(stored(count_grams(flagged))))
     shards = -(-bits.count() // shard_grams)
     scored = rows.withColumn("bits", F.lit(0.0))
