@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickguard.llm.words import Words, find_words, text_bytes, window_hashes
+from clickguard.llm.words import Words, find_words, small_batches, text_bytes, window_hashes
 
 WINDOW_WORDS = 13
 ONE_WORD_IN = 20
@@ -131,7 +131,7 @@ def mark_overlap(
 def _marker(text_col: str, shared):
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = WindowIndex(shared.value)
-        for batch in batches:
+        for batch in small_batches(batches, text_col):
             words = find_words(batch.column(text_col))
             _, offsets = np.unique(words.row, return_index=True)
             first = dict(zip(words.row[offsets].tolist(), offsets.tolist()))

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickguard.llm.words import small_batches
+
 # Letters that stand for each other in a surrogate, by script and kind.
 ALPHABETS = (
     "0123456789",
@@ -167,7 +169,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, text_col: str = "text") -
     kind = "array<struct<type: string, start: bigint, length: bigint, surrogate: string>>"
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, text_col):
             at = batch.schema.get_field_index(text_col)
             rows = [(None, []) if x is None else replaced(key, x) for x in batch.column(at).to_pylist()]
             columns = list(batch.columns)

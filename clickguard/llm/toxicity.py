@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickguard.llm.words import BYTE_BASE, BYTE_BASE_INVERSE, NORMAL, Words, find_words, mix, powers
+from clickguard.llm.words import BYTE_BASE, BYTE_BASE_INVERSE, NORMAL, Words, find_words, mix, powers, small_batches
 
 BINS_LOG2 = 20
 STEM_BYTES = (4, 5, 6)
@@ -146,7 +146,7 @@ def train(
     sample = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(F.broadcast(chosen), "_id")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, "_text"):
             row, bins = text_bins(find_words(batch.column("_text")))
             parts = np.split(bins.astype(np.int32), np.searchsorted(row, np.arange(1, batch.num_rows)))
             parts = [p.tobytes() for p in parts[: batch.num_rows]]
@@ -167,7 +167,7 @@ def _scorer(docs: DataFrame, model: ToxicityModel):
         fitted = shared.value
         keep = np.zeros(1 << BINS_LOG2, bool)
         keep[fitted.bins] = True
-        for batch in batches:
+        for batch in small_batches(batches, text_col):
             yield batch, fitted.scores(batch.column(text_col), keep)
 
     return scores

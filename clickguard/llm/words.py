@@ -8,6 +8,7 @@ text is.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
+BATCH_BYTES = 1 << 23
 
 # Odd multipliers of the polynomial hashes, and the inverse of the first modulo 2**64.
 BYTE_BASE = 0x9E3779B97F4A7C15
@@ -70,6 +72,15 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8), offsets
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], text_col: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``BATCH_BYTES`` of text, so that word tables stay small."""
+    for batch in batches:
+        offsets = text_bytes(batch.column(text_col))[1]
+        cuts = np.flatnonzero(np.diff((offsets[1:] - offsets[0]) // BATCH_BYTES)) + 1
+        for begin, end in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
+            yield batch.slice(begin, end - begin)
+
+
 def _block_ends(data: np.ndarray, begin: int, stop: int):
     """Cut a byte range into blocks that end at a separator, or at the range's end."""
     while begin < stop:
