@@ -217,15 +217,16 @@ def round_half_up(num, places: int) -> Column:
 
 
 def percent(num, den, places: int = 2) -> Column:
-    """``100 * num / den`` rounded half away from zero, computed in decimal; NULL on 0."""
-    ratio = F.try_divide(_c(num).cast("decimal(30,0)") * F.lit(100), _c(den).cast("decimal(30,0)"))
-    return F.round(ratio, places).cast("double")
+    """``100 * num / den`` rounded half away from zero; NULL on 0."""
+    return ratio_decimal(_c(num).cast("decimal(25,0)") * F.lit(100), den, places)
 
 
 def ratio_decimal(num, den, places: int) -> Column:
-    """``num / den`` rounded half away from zero in decimal arithmetic; NULL on 0."""
-    ratio = F.try_divide(_c(num).cast("decimal(30,0)"), _c(den).cast("decimal(30,0)"))
-    return F.round(ratio, places).cast("double")
+    """``num / den`` of whole numbers, rounded half away from zero once, by whole-number division; NULL on 0."""
+    top, below = _c(num).cast("decimal(28,0)"), _c(den).cast("decimal(28,0)")
+    twice = F.abs(top) * F.lit(2 * 10**places) + F.abs(below)
+    units = F.call_function("div", twice, F.nullif(F.abs(below) * F.lit(2), F.lit(0)))
+    return F.when(F.signum(top) * F.signum(below) < 0, -units).otherwise(units).cast("double") / F.lit(float(10**places))
 
 
 def seconds_between(later, earlier) -> Column:

@@ -27,7 +27,8 @@ class JobContext:
         base = out or spark.conf.get("spark.clickguard.warehouse", None)
         if not base:
             base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/clickguard"
-        tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:10]
+        place = root if "://" in root else os.path.abspath(root)
+        tag = hashlib.sha1(place.encode()).hexdigest()[:10]
         self.store = TableStore(spark, f"{base.rstrip('/')}/{os.path.basename(root.rstrip('/'))}-{tag}")
 
     def table(self, name: str) -> DataFrame:

@@ -505,11 +505,17 @@ def _search_folder(ctx: JobContext, name: str, *parts) -> str:
     return f"{ctx.store.path('graph_state', name)}/{key}"
 
 
+def _edges_mark(edges: DataFrame) -> str:
+    """Changes whenever the edges do, so that a stored search is never reused for other edges."""
+    rows, total = edges.agg(F.count("*"), F.sum(F.xxhash64(*edges.columns).cast("decimal(38,0)"))).first()
+    return f"{rows}:{total}"
+
+
 def ip_ad_communities(spark: SparkSession, root: str, out: str | None = None, run: str = "default") -> DataFrame:
     """Louvain communities of the IP-ad graph; stored, and resumable per ``run`` name."""
     ctx = JobContext(spark, root, out)
     _, edges = graph.click_graph(ctx.table("raw_clicks"))
-    result, _ = graph.louvain(spark, edges, state_folder=_search_folder(ctx, "ip_ad", run))
+    result, _ = graph.louvain(spark, edges, state_folder=_search_folder(ctx, "ip_ad", run, _edges_mark(edges)))
     return ctx.store.replace(result, "graph", "communities")
 
 
@@ -522,7 +528,7 @@ def entity_communities(spark: SparkSession, root: str, out: str | None = None, r
     """Louvain communities of the entity link graph: fraud-ring candidates; stored and resumable."""
     ctx = JobContext(spark, root, out)
     edges = identity.entity_edges(ctx.table("enriched_clicks"))
-    result, _ = graph.louvain(spark, edges, state_folder=_search_folder(ctx, "entity", run))
+    result, _ = graph.louvain(spark, edges, state_folder=_search_folder(ctx, "entity", run, _edges_mark(edges)))
     return ctx.store.replace(result, "graph", "entity_communities")
 
 
@@ -534,7 +540,8 @@ def entity_ring_scores(spark: SparkSession, root: str, out: str | None = None, r
     """
     ctx = JobContext(spark, root, out)
     enriched = ctx.table("enriched_clicks")
-    result, _ = graph.louvain(spark, identity.entity_edges(enriched), state_folder=_search_folder(ctx, "entity", run))
+    edges = identity.entity_edges(enriched)
+    result, _ = graph.louvain(spark, edges, state_folder=_search_folder(ctx, "entity", run, _edges_mark(edges)))
     return identity.ring_scores(result, enriched)
 
 

@@ -1,14 +1,13 @@
 """Session settings every job relies on.
 
 All times are UTC, so the session time zone is pinned.  Reliable checkpoints
-go to the folder the cluster names in ``spark.checkpoint.dir``; a private
-folder is created only when the session has none (local runs and tests).
+go to the folder the cluster names in ``spark.checkpoint.dir``; without
+one they go under the warehouse folder, which all executors share too.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -50,13 +49,13 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The reliable checkpoint folder of the session, creating a private one only if unset."""
+    """The reliable checkpoint folder of the session, one under the warehouse if unset."""
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="clickguard-ckpt-")
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints"
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured
 
