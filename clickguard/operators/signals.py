@@ -139,3 +139,15 @@ def fraud_signals(clicks: DataFrame, perf: DataFrame, as_of) -> DataFrame:
             (ctr7 > F.lit(0.5)).alias("suspicious_ctr_flag"),
         )
     )
+
+
+def first_hour_clicks(staged: DataFrame) -> DataFrame:
+    """Per valid IP, when it first appears and its clicks within an hour from then; misdated clicks don't count.
+
+    Clicks are counted per IP and time first, so that the join carries no repeated clicks of a busy IP.
+    """
+    dated = staged.where("ip_inet is not null and not future_time and not ancient_time")
+    counts = dated.groupBy(F.col("ip_inet").alias("ip_address"), "click_ts").agg(F.count("*").alias("clicks"))
+    first = counts.groupBy("ip_address").agg(F.min("click_ts").alias("first_seen"))
+    early = counts.join(first, "ip_address").where(F.col("click_ts") < F.col("first_seen") + F.expr("interval 1 hour"))
+    return early.groupBy("ip_address", "first_seen").agg(F.sum("clicks").alias("first_hour_clicks"))

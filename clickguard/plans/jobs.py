@@ -14,7 +14,7 @@ from clickguard.functions.fuzzy import category_distribution
 from clickguard.operators import cleaning, datasets, features, graph, identity, metrics, quality, reports, rules, signals
 from clickguard.plans.context import JobContext
 from clickguard.session import DEFAULT_AS_OF, as_timestamp
-from clickguard.sources.store import export_csv
+from clickguard.sources.store import export_csv, list_names, path_exists, write_text
 from clickguard.sources.tables import KEYS, SIGNALS_SCHEMA, schema_of
 
 RAW_TABLES = ["ads", "raw_clicks", "ad_performance", "ad_connections"]
@@ -105,6 +105,11 @@ def night_click_share(spark: SparkSession, root: str) -> DataFrame:
     return signals.night_click_rate(JobContext(spark, root).table("raw_clicks"))
 
 
+def ip_first_hour_velocity(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Clicks of each IP in the hour after it first appears: click farms warm up fast."""
+    return signals.first_hour_clicks(cleaning.stage_clicks(JobContext(spark, root).table("raw_clicks"), as_of))
+
+
 def upsert_fraud_signals(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
     """Compute today's signals and upsert them into the stored signal table.
 
@@ -117,11 +122,25 @@ def upsert_fraud_signals(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, ou
 
 def store_signals(ctx: JobContext, updates: DataFrame) -> DataFrame:
     """Upsert signal rows into the stored signal table, seeding it from the earlier run's table once."""
-    schema = schema_of("prior_signals")
-    if ctx.store.read("features", "fraud_signals", schema) is None:
-        prior = ctx.table("prior_signals").dropDuplicates(KEYS["prior_signals"])
-        ctx.store.write_partitions(prior, "features", "fraud_signals", "as_of_date")
-    return ctx.store.upsert(updates, "features", "fraud_signals", KEYS["prior_signals"], "as_of_date", schema)
+    schema, keys = schema_of("prior_signals"), KEYS["prior_signals"]
+    seed_table(ctx, ctx.table("prior_signals").dropDuplicates(keys), "features", "fraud_signals", keys, "as_of_date", schema)
+    return ctx.store.upsert(updates, "features", "fraud_signals", keys, "as_of_date", schema)
+
+
+def seed_table(ctx: JobContext, prior: DataFrame, layer: str, name: str, keys: list[str], partition_col: str, schema) -> None:
+    """Add an earlier run's rows to a stored table once; rows that the table already has stay as they are.
+
+    The seed counts as done only when a marker says so, so one that was stopped is made up by the next run.
+    """
+    marker = ctx.store.path("seeded", f"{layer}.{name}")
+    if path_exists(ctx.spark, marker):
+        return
+    stored = ctx.store.read(layer, name, schema)
+    if stored is not None:
+        known = stored.select(*[F.col(k).alias(f"_{k}") for k in keys])
+        prior = prior.join(known, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left_anti")
+    ctx.store.upsert(prior, layer, name, keys, partition_col, schema)
+    write_text(ctx.spark, marker, "")
 
 
 # ------------------------------------------------- staging and data quality
@@ -463,8 +482,11 @@ def publish_views(ctx: JobContext, as_of) -> DataFrame:
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     snap_schema = schema_of("risk_snapshots")
-    if ctx.store.read("bi", "risk_snapshots", snap_schema) is None:
-        ctx.store.write_partitions(ctx.table("risk_snapshots"), "bi", "risk_snapshots", "snapshot_date")
+    snapshots = ctx.store.read("bi", "risk_snapshots", snap_schema)
+    # One date a day; a date is stored whole or not at all.
+    dates = [] if snapshots is None else [row[0] for row in snapshots.select("snapshot_date").distinct().collect()]
+    earlier = ctx.table("risk_snapshots").where(~F.coalesce(F.col("snapshot_date").isin(dates), F.lit(False)))
+    ctx.store.write_partitions(earlier, "bi", "risk_snapshots", "snapshot_date")
     today = risk.select(
         F.lit(as_timestamp(as_of).date()).alias("snapshot_date"),
         *[c.name for c in snap_schema.fields if c.name != "snapshot_date"],
@@ -605,15 +627,15 @@ def ingest_source_clicks(
     )
 
 
+# Stream loads are numbered from here, apart from batch loads of the same table.
+STREAM_LOAD_BASE = 1 << 22
+
+
 def next_load_number(ctx: JobContext) -> int:
-    """The next free load number of the raw click table."""
-    from clickguard.sources.store import list_names
-
-    loads = [
-        int(n.split("=", 1)[1]) for n in list_names(ctx.spark, ctx.store.path("raw", "clicks_loaded"))
-        if n.startswith("load_number=")
-    ]
-    return max(loads) + 1 if loads else 1
+    """The next free number of a batch load of the raw click table."""
+    names = list_names(ctx.spark, ctx.store.path("raw", "clicks_loaded"))
+    loads = [int(n.split("=", 1)[1]) for n in names if n.startswith("load_number=")]
+    return max((n for n in loads if n < STREAM_LOAD_BASE), default=0) + 1
 
 
 # ----------------------------------------------------------- training data

@@ -146,8 +146,10 @@ class TableStore:
         """Insert new keys and overwrite matched keys; never delete a stored row.
 
         Only the partitions (dates) that hold update keys are read and rewritten.
-        Update batches with repeated keys are rejected.
+        Update batches with repeated keys are rejected.  If an upsert was stopped
+        while it replaced partitions, the next one first puts its rows in place.
         """
+        self._finish_stopped_upsert(layer, name, partition_col, schema)
         columns = [f.name for f in schema.fields]
         staged_updates = self.staging_path(f"{name}-updates")
         updates.select(*columns).write.parquet(staged_updates)
@@ -162,32 +164,40 @@ class TableStore:
         if current is None:
             merged = fresh
         else:
-            # The touched dates are at most the calendar days of one batch.
-            touched = fresh.select(partition_col).distinct()
-            kept = current.join(F.broadcast(touched), partition_col, "left_semi").join(
-                fresh.select(*keys), keys, "left_anti"
-            )
+            # At most the calendar days of one batch; as literals they prune the scan.
+            touched = [row[0] for row in fresh.select(partition_col).distinct().collect()]
+            kept = current.where(F.col(partition_col).isin(touched)).join(fresh.select(*keys), keys, "left_anti")
             merged = kept.select(*columns).unionByName(fresh)
         staged_merge = self.staging_path(f"{name}-merge")
         merged.write.parquet(staged_merge)
+        unfinished = f"{self._unfinished_upserts(layer, name)}/{staged_merge.rsplit('/', 1)[1]}"
+        write_text(self.spark, unfinished, "")
         self.write_partitions(self.spark.read.schema(schema).parquet(staged_merge), layer, name, partition_col)
+        self._delete_own(unfinished)
         self._delete_own(staged_updates)
         self._delete_own(staged_merge)
-        return self.read(layer, name, schema).select(*columns)
+        stored = self.read(layer, name, schema)
+        return self.spark.createDataFrame([], schema) if stored is None else stored
 
+    def _unfinished_upserts(self, layer: str, name: str) -> str:
+        """Folder of empty files, each named after the staged rows that an upsert is putting in place."""
+        return f"{self.base}/_unfinished/{layer}/{name}"
 
-def export_csv(store: TableStore, df: DataFrame, name: str, order_by: list | None = None, limit: int | None = None) -> str:
-    """Write a report as CSV with a header into a new export version; order survives part files.
+    def _finish_stopped_upsert(self, layer: str, name: str, partition_col: str, schema: StructType) -> None:
+        folder = self._unfinished_upserts(layer, name)
+        found = set(self._children(folder))
+        for staged in sorted(f for f in found if not f.endswith(".done") and f"{f}.done" not in found):
+            rows = self.spark.read.schema(schema).parquet(f"{self.base}/_staging/{staged}")
+            self.write_partitions(rows, layer, name, partition_col)
+            write_text(self.spark, f"{folder}/{staged}.done", "")
 
-    ``limit`` writes a snapshot of the first rows in that order (a sample for
-    a quick look, not the report itself).
-    """
+
+def export_csv(store: TableStore, df: DataFrame, name: str, order_by: list | None = None) -> str:
+    """Write a report as CSV with a header into a new export version; order survives part files."""
     root = store.path("exports", name)
     versions = [int(m.group(1)) for m in (_VERSION.match(c) for c in store._children(root)) if m]
     target = f"{root}/v{(max(versions) + 1 if versions else 1):06d}"
     out = df.orderBy(*order_by) if order_by is not None else df
-    if limit is not None:
-        out = out.limit(limit)
     out.write.mode("errorifexists").option("header", True).csv(target)
     return target
 

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql.types import StructType
+
 from clickguard.functions.columns import percent
-from clickguard.operators import graph
-from clickguard.sources.tables import read_table
+from clickguard.operators import graph, signals
+from clickguard.plans import jobs
+from clickguard.plans.context import JobContext
+from clickguard.sources.store import TableStore
+from clickguard.sources.tables import KEYS, read_table
 from clickguard.streaming import streams
 
 
@@ -20,11 +26,71 @@ def test_single_edge_is_one_community(spark, out_dir):
 
 
 def test_search_goes_on_after_an_unrecorded_write(spark, out_dir):
-    edge = spark.createDataFrame([("a", "b")], "src string, dst string")
-    graph._State(spark, f"{out_dir}/search").put(edge.selectExpr("src as node", "src as comm").union(edge.selectExpr("dst", "dst")), "members_0")
-    assert graph.louvain(spark, edge, state_folder=f"{out_dir}/search")[0].count() == 2
+    edges = spark.createDataFrame([("a", "b")], "src string, dst string")
+    graph._State(spark, f"{out_dir}/search").put(graph._symmetric(edges), "base_adj")
+    assert graph.louvain(spark, edges, state_folder=f"{out_dir}/search")[0].count() == 2
+
+
+def test_two_blocks_joined_by_an_edge_are_two_communities(spark):
+    blocks = [(f"ip{b}{i}", f"ad{b}{j}") for b in "xy" for i in range(3) for j in range(3)] + [("ipx0", "ady0")]
+    found, q = graph.louvain(spark, spark.createDataFrame(blocks, "src string, dst string"))
+    groups = {}
+    for r in found.collect():
+        groups.setdefault(r.community, set()).add(r.node[2])
+    assert sorted(map(sorted, groups.values())) == [["x"], ["y"]] and q > 0.4
 
 
 def test_stream_reads_a_folder_of_part_files(spark, sf_small, out_dir):
     read_table(spark, sf_small, "raw_clicks").repartition(3).write.parquet(f"{out_dir}/raw_clicks.parquet")
     assert streams.stream_click_bursts(spark, out_dir).count() == streams.stream_click_bursts(spark, sf_small).count() > 0
+
+
+def test_batch_and_stream_loads_keep_all_rows(spark, sf_small, out_dir):
+    source = read_table(spark, sf_small, "source_clicks")
+    source.limit(100).coalesce(1).write.option("header", True).csv(f"{out_dir}/new/source_clicks.csv")
+    store = f"{out_dir}/store"
+
+    def stream() -> int:
+        return streams.stream_ingest_source_clicks(spark, sf_small, store, f"{out_dir}/new", source_format="csv").count()
+
+    rows = source.count()
+    assert stream() == 100
+    assert jobs.ingest_source_clicks(spark, sf_small, store).count() == rows
+    source.limit(30).coalesce(1).write.mode("append").option("header", True).csv(f"{out_dir}/new/source_clicks.csv")
+    assert stream() == 130
+    stored = JobContext(spark, sf_small, store).store.read("raw", "clicks_loaded")
+    assert stored.count() == stored.select("click_id").distinct().count() == rows + 130
+
+
+def test_stopped_upsert_is_finished_by_the_next(spark, out_dir, monkeypatch):
+    schema = StructType.fromDDL("day date, k string, n int")
+    day = lambda d, k, n: spark.sql(f"select date'2026-01-0{d}' as day, '{k}' as k, {n} as n")
+    store = TableStore(spark, out_dir)
+    upsert = lambda rows: store.upsert(rows, "a", "t", ["day", "k"], "day", schema)
+    upsert(day(1, "x", 1))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(store, "write_partitions", stop)
+        upsert(day(1, "y", 2))
+    assert sorted(r.k for r in upsert(day(2, "z", 3)).collect()) == ["x", "y", "z"]
+    assert upsert(day(2, "z", 4)).where("n = 4").count() == 1
+
+
+def test_stopped_seed_is_made_up(spark, sf_small, out_dir):
+    whole = jobs.upsert_fraud_signals(spark, sf_small, out=f"{out_dir}/whole").count()
+    ctx = JobContext(spark, sf_small, f"{out_dir}/stopped")
+    prior = ctx.table("prior_signals").dropDuplicates(KEYS["prior_signals"])
+    first = prior.agg({"as_of_date": "min"}).first()[0]
+    ctx.store.write_partitions(prior.where(prior.as_of_date == first), "features", "fraud_signals", "as_of_date")
+    assert jobs.upsert_fraud_signals(spark, sf_small, out=f"{out_dir}/stopped").count() == whole
+
+
+def test_first_hour_ends_before_the_full_hour(spark):
+    times = ["10:20:00", "10:20:00", "11:19:59", "11:20:00"]
+    rows = [("1.2.3.4", f"2026-01-01 {t}", False, False) for t in times] + [("1.2.3.4", "1970-01-01 00:00:00", False, True), (None, "2026-01-01 00:00:00", False, False)]
+    staged = spark.createDataFrame(rows, "ip_inet string, t string, future_time boolean, ancient_time boolean")
+    found = signals.first_hour_clicks(staged.selectExpr("*", "timestamp(t) as click_ts")).collect()
+    assert [(r.ip_address, r.first_hour_clicks) for r in found] == [("1.2.3.4", 3)]
