@@ -97,14 +97,14 @@ def ad_ip_concentration(clicks: DataFrame) -> DataFrame:
         F.sum("n").alias("clicks"),
         F.count("*").alias("unique_ips"),
         F.max("n").alias("_top"),
-        F.sum(F.col("n") * F.col("n")).alias("_sq"),
+        F.sum(F.pow("n", F.lit(2))).alias("_sq"),
     )
     return agg.select(
         "ad_id",
         F.col("clicks").cast("bigint").alias("clicks"),
         "unique_ips",
         (F.col("_top") / F.col("clicks")).alias("top_ip_share"),
-        (F.col("_sq") / (F.col("clicks") * F.col("clicks"))).alias("ip_herfindahl"),
+        (F.col("_sq") / F.pow("clicks", F.lit(2))).alias("ip_herfindahl"),
     )
 
 

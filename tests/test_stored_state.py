@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from clickguard.functions.columns import percent
-from clickguard.operators import graph, signals
+from clickguard.operators import graph, metrics, signals
 from clickguard.plans import jobs
 from clickguard.plans.context import JobContext
 from clickguard.sources.store import TableStore
@@ -94,3 +94,9 @@ def test_first_hour_ends_before_the_full_hour(spark):
     staged = spark.createDataFrame(rows, "ip_inet string, t string, future_time boolean, ancient_time boolean")
     found = signals.first_hour_clicks(staged.selectExpr("*", "timestamp(t) as click_ts")).collect()
     assert [(r.ip_address, r.first_hour_clicks) for r in found] == [("1.2.3.4", 3)]
+
+
+def test_roc_auc_of_billions_of_rows(spark, monkeypatch):
+    curve = spark.sql("select 4000000000L as pos, 4000000000L as neg, 4000000000L as fp")
+    monkeypatch.setattr(metrics, "pr_curve", lambda *_: curve)
+    assert metrics.roc_auc(curve).first().roc_auc == 0.5
