@@ -97,8 +97,8 @@ def later_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """Delete later copies of repeated runs of lines from ``text_col``; add ``lines_removed``.
 
-    Lines are compared without blanks at their ends, and blank lines inside a
-    deleted run go with it.  Short repeated lines stay unless they belong to a
+    Lines are compared without blanks at their ends, and blank lines do not
+    interrupt a run; between deleted lines some of them may stay.  Short repeated lines stay unless they belong to a
     repeated run of ``min_words`` or more.  Rows with the same id and text keep
     equal texts; a null text stays null.  A ``lines_removed`` column that ``docs``
     already has is replaced; all other columns stay.

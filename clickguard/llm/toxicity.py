@@ -87,7 +87,7 @@ def fit(row: np.ndarray, bins: np.ndarray, label: np.ndarray, steps: int = 80, r
     takes away weights that chance alone explains, so long texts add no noise.
     """
     n, rng = len(label), np.random.default_rng(7)
-    mean = float(np.clip(label.mean(), 1e-3, 1 - 1e-3)) if n else 0.5
+    mean = float(np.clip(label.mean() if n else 0, 1e-3, 1 - 1e-3))
     share = np.bincount(bins, minlength=1 << BINS_LOG2)
     toxic = np.bincount(bins, label[row], 1 << BINS_LOG2)
     spread = np.sqrt(np.maximum(1, share) * mean * (1 - mean))
@@ -133,7 +133,7 @@ def train(
     """Fit a model on at most ``max_rows`` labelled documents, chosen by a hash of their id.
 
     Rows without an id or a label are left out; a repeated document counts each
-    time.  Without any labelled row every text gets the score 0.5.
+    time.  Without any labelled row no text counts as toxic: all get a score near 0.
     """
     chosen = (
         labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())

@@ -83,7 +83,8 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
 
     Of the pages with equal payloads, that with the largest id holds the payload
     and the others revisit it.  A null text is an empty payload.  Pages must have
-    an id of their own; of repeated ids one page is written, and none for a null id.
+    an id of their own: a repeated row is archived again under the same record id,
+    and a page without an id is not archived.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = pages.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), text.alias("text"))
@@ -153,14 +154,19 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def reassemble(records: DataFrame) -> DataFrame:
-    """Join the segments of each record in order; ``complete`` tells whether none is missing."""
+    """Join the segments of each record in order; ``complete`` tells whether none is missing.
+
+    A segment that was archived more than once counts once.
+    """
     whole = records.where("origin is null").select("record_id", "type", "refers_to", "payload_digest", "content", F.lit(True).alias("complete"))
     first = lambda name: F.max(F.when(F.col("segment") == 1, F.col(name))).alias(name)
     parts = F.sort_array(F.collect_list(F.struct("segment", "content")))
+    once = F.filter("parts", lambda part, k: (k == 0) | (part["segment"] != F.get(F.col("parts.segment"), k - 1)))
     joined = (
         records.where("origin is not null")
         .groupBy("origin")
         .agg(first("type"), first("refers_to"), first("payload_digest"), F.max("total").alias("total"), parts.alias("parts"))
+        .withColumn("parts", once)
         .withColumn("content", F.aggregate("parts.content", F.lit(b""), lambda a, b: F.concat(a, b)))
         .withColumn("complete", F.coalesce(F.octet_length("content") == F.col("total"), F.lit(False)))
     )
