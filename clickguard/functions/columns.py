@@ -117,7 +117,7 @@ def strict_email(col) -> Column:
 
 
 def clean_device_type(col) -> Column:
-    """Script device labels: Mobile, Desktop, else title case; blank is NULL."""
+    """Device labels: Mobile, Desktop, else title case; blank is NULL."""
     s = strip_ws(col)
     low = F.lower(s)
     return (

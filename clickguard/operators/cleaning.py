@@ -11,9 +11,9 @@ from clickguard.functions import columns as C
 from clickguard.session import as_timestamp, ts_lit
 
 
-# ------------------------------------------------------------- script cleaning
+# -------------------------------------------------------------- clean tables
 def clean_clicks(clicks: DataFrame) -> DataFrame:
-    """Script cleaning of raw clicks: device labels, impossible IP, rows without time dropped.
+    """Clean raw clicks: device labels, impossible IP, rows without time dropped.
 
     No deduplication; an all-NULL ``email`` column is added for the click layout.
     """
@@ -30,7 +30,7 @@ def clean_clicks(clicks: DataFrame) -> DataFrame:
 
 
 def clean_connections(conns: DataFrame) -> DataFrame:
-    """Script cleaning of sign-ups: repaired or NULL e-mail, impossible IP blanked; all rows kept."""
+    """Clean sign-ups: repaired or NULL e-mail, impossible IP blanked; all rows kept."""
     return conns.select(
         "conn_id",
         "ad_id",

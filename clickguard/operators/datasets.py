@@ -176,3 +176,19 @@ def class_weights(rows: DataFrame) -> DataFrame:
     return counts.crossJoin(total).select(
         "label", "rows", (F.col("_n") / (F.lit(2.0) * F.col("rows"))).alias("weight")
     )
+
+
+DAY_CLICK_FEATURES = ["uniq_ips_day", "burst_max_day", "night_share_day"]
+
+
+def with_day_clicks(rows: DataFrame, stats: DataFrame) -> DataFrame:
+    """Add to each ad-day its distinct IPs, largest five-minute burst and share of clicks before 06:00 UTC.
+
+    ``stats`` are the daily click statistics per (ad, IP).
+    """
+    days = stats.groupBy("ad_id", "as_of_date").agg(
+        F.count("*").cast("double").alias("uniq_ips_day"),
+        F.max("burst_max_5min").cast("double").alias("burst_max_day"),
+        (F.sum("_night") / F.sum("clicks_day")).alias("night_share_day"),
+    )
+    return rows.join(days, ["ad_id", "as_of_date"], "left").fillna(0.0, subset=DAY_CLICK_FEATURES)

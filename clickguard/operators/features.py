@@ -170,7 +170,7 @@ def ad_features(clicks: DataFrame, ads: DataFrame, conns: DataFrame) -> DataFram
 def ad_context_weights(perf: DataFrame, conns: DataFrame) -> DataFrame:
     """Per ad with P >= 1 performance rows and C >= 1 sign-ups: P, C, R and summed clicks and conversions.
 
-    ``conns`` are script-cleaned sign-ups; R counts those with a risky domain.
+    ``conns`` are cleaned sign-ups; R counts those with a risky domain.
     """
     p = perf.filter(F.col("ad_id").isNotNull()).groupBy("ad_id").agg(
         F.count("*").alias("P"),
@@ -186,19 +186,23 @@ def ad_context_weights(perf: DataFrame, conns: DataFrame) -> DataFrame:
 def ip_risk_measures(clicks: DataFrame, perf: DataFrame, conns: DataFrame) -> DataFrame:
     """The six per-IP measures over the ad-joined click context, in one aggregation.
 
-    ``clicks`` are script-cleaned clicks.  The per-ad weight table has one row
-    per ad, so joining it to clicks never multiplies rows.
+    ``clicks`` are cleaned clicks.  They are counted per (ad, IP, device) before
+    the join, so a busy ad brings its groups to one key, not its clicks; the
+    per-ad weight table has one row per ad, so the join never multiplies rows.
     """
     weights = ad_context_weights(perf, conns)
-    ctx = clicks.filter(F.col("ip_address").isNotNull()).join(weights, "ad_id", "inner")
-    m = F.col("P") * F.col("C")
+    groups = clicks.dropna(subset=["ad_id", "ip_address"]).groupBy("ad_id", "ip_address", "device_type").agg(
+        F.count("*").alias("_n"), F.min("click_time").alias("_first"), F.max("click_time").alias("_last")
+    )
+    ctx = groups.join(weights, "ad_id", "inner")
+    m = F.col("_n") * F.col("P") * F.col("C")
     agg = ctx.groupBy("ip_address").agg(
-        F.sum(F.col("C") * F.col("SC")).cast("bigint").alias("total_clicks"),
-        F.sum(F.col("C") * F.col("SV")).cast("bigint").alias("total_conversions"),
-        F.min("click_time").alias("_t0"),
-        F.max("click_time").alias("_t1"),
+        F.sum(F.col("_n") * F.col("C") * F.col("SC")).cast("bigint").alias("total_clicks"),
+        F.sum(F.col("_n") * F.col("C") * F.col("SV")).cast("bigint").alias("total_conversions"),
+        F.min("_first").alias("_t0"),
+        F.max("_last").alias("_t1"),
         F.sum(m).alias("_m"),
-        F.sum(F.col("P") * F.col("R")).alias("_pr"),
+        F.sum(F.col("_n") * F.col("P") * F.col("R")).alias("_pr"),
         F.count_distinct("device_type").alias("unique_devices_per_ip"),
     )
     return agg.select(

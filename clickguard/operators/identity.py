@@ -218,3 +218,47 @@ def ring_scores(communities: DataFrame, enriched: DataFrame) -> DataFrame:
             (F.col("top_ring_ips") / F.col("_size")).alias("ring_recall"),
         )
     )
+
+
+DETECTORS = ["ip_hub", "fingerprint_hub", "email_hub", "country_hop", "email_alias", "any"]
+
+
+def detector_scorecard(enriched: DataFrame, hubs: DataFrame, hops: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Precision, recall and rings found of each identity detector, and of all together, against the fraud labels.
+
+    ``hubs``, ``hops`` and ``aliases`` are the detectors' own results; each has a
+    value once, so the joins keep one row per click.
+    """
+    def listed(found: DataFrame, value: str, key: str, name: str) -> DataFrame:
+        return found.select(F.col(value).alias(key), F.lit(name).alias(f"_{name}"))
+
+    rows = enriched.select(
+        F.col("ip").cast("string").alias("ip"),
+        "device_fingerprint",
+        "email",
+        C.canonical_email(F.lower(C.strip_ws("email"))).alias("canonical"),
+        F.coalesce("is_synthetic_fraud", F.lit(False)).alias("fraud"),
+        F.when(F.col("fraud_cluster_id") > 0, F.col("fraud_cluster_id")).alias("ring"),
+    )
+    kinds = {"ip": ("ip", "ip_hub"), "fingerprint": ("device_fingerprint", "fingerprint_hub"), "email": ("email", "email_hub")}
+    for kind, (key, name) in kinds.items():
+        rows = rows.join(listed(hubs.where(F.col("hub_kind") == kind), "hub_value", key, name), key, "left")
+    rows = rows.join(listed(hops, "email", "email", "country_hop"), "email", "left")
+    rows = rows.join(listed(aliases, "canonical", "canonical", "email_alias"), "canonical", "left")
+
+    names = F.array_compact(F.array(*[F.col(f"_{name}") for name in DETECTORS[:-1]]))
+    names = F.when(F.size(names) > 0, F.array_append(names, F.lit("any"))).otherwise(names)
+    flagged = rows.select("fraud", "ring", F.explode(names).alias("detector")).groupBy("detector").agg(
+        F.count("*").alias("flagged_rows"), F.count_if("fraud").alias("fraud_rows"), F.count_distinct("ring").alias("rings_found")
+    )
+    total = enriched.agg(F.count_if("is_synthetic_fraud").alias("_all"))
+    every = enriched.sparkSession.createDataFrame([(name,) for name in DETECTORS], "detector STRING")
+    scores = every.join(flagged, "detector", "left").crossJoin(total).fillna(0, subset=["flagged_rows", "fraud_rows", "rings_found"])
+    return scores.select(
+        "detector",
+        "flagged_rows",
+        "fraud_rows",
+        F.when(F.col("flagged_rows") > 0, F.col("fraud_rows") / F.col("flagged_rows")).alias("precision"),
+        F.when(F.col("_all") > 0, F.col("fraud_rows") / F.col("_all")).alias("recall"),
+        "rings_found",
+    )

@@ -11,7 +11,8 @@ import random
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
@@ -26,6 +27,9 @@ KEYS = ["ad_id", "as_of_date"]
 # Spark's deepest tree; stands for "unlimited depth".
 MAX_TREE_DEPTH = 30
 
+# Labelled rows that a classifier learns from at most.
+MAX_TRAINING_ROWS = 1_000_000
+
 
 def with_class_weights(rows: DataFrame) -> DataFrame:
     """Attach the balanced weight of each row's label (a two-row table, broadcast)."""
@@ -63,16 +67,46 @@ def logistic_estimator(n_rows: int, max_iter: int = 200) -> LogisticRegression:
     )
 
 
-def fit_pipeline(train: DataFrame, estimator) -> PipelineModel:
-    """Fit the encoder and the estimator on weighted training rows."""
+def boosted_estimator(extra: list[str], trees: int = 60, max_depth: int = 4, seed: int = 42) -> Pipeline:
+    """Gradient-boosted trees over the encoded features and the ``extra`` number columns."""
+    assembler = VectorAssembler(inputCols=["features", *extra], outputCol="_all_features")
+    boosted = GBTClassifier(
+        featuresCol="_all_features",
+        labelCol="label",
+        weightCol="weight",
+        maxIter=trees,
+        maxDepth=max_depth,
+        stepSize=0.1,
+        subsamplingRate=0.8,
+        cacheNodeIds=True,
+        seed=seed,
+    )
+    return Pipeline(stages=[assembler, boosted])
+
+
+def bounded_rows(train: DataFrame, max_rows: int) -> DataFrame:
+    """All rows, or about ``max_rows`` of them chosen by a hash of their keys if there are more."""
+    n = train.count()
+    if n <= max_rows:
+        return train
+    draw = F.pmod(F.xxhash64(F.lit("fit"), *[F.col(k) for k in KEYS]), F.lit(1 << 30))
+    return train.where(draw < int((1 << 30) * max_rows / n))
+
+
+def fit_pipeline(train: DataFrame, estimator, max_rows: int = MAX_TRAINING_ROWS) -> PipelineModel:
+    """Fit the encoder and the estimator on weighted training rows.
+
+    A forest grows with its rows and must fit on the driver, so at most about
+    ``max_rows`` labelled rows are learned from; every row is scored.
+    """
     stages = datasets.feature_encoder().getStages()
-    return Pipeline(stages=[*stages, estimator]).fit(with_class_weights(train))
+    return Pipeline(stages=[*stages, estimator]).fit(with_class_weights(bounded_rows(train, max_rows)))
 
 
 def positive_probability(model: PipelineModel, rows: DataFrame, name: str = "pred_proba") -> DataFrame:
     scored = model.transform(rows)
     return scored.withColumn(name, vector_to_array("probability")[1]).drop(
-        "features", "_cat", "_cat_idx", "_cat_vec", "rawPrediction", "probability", "prediction"
+        "features", "_cat", "_cat_idx", "_cat_vec", "_all_features", "rawPrediction", "probability", "prediction"
     )
 
 
@@ -83,25 +117,38 @@ def split_rows(rows: DataFrame, test: float = 0.25, seed: int = 42) -> tuple[Dat
 
 
 def evaluate(scored: DataFrame, score: str, label: str = "label", target_recall: float = 0.8) -> dict:
-    """The metrics record: ROC-AUC, average precision, both confusion matrices, report, threshold.
+    """The metrics record: rows, ROC-AUC, average precision, tuned threshold; confusion and report at 0.5 and at that threshold.
 
     Every value is a fixed-size aggregate, so bringing it to the driver is bounded.
     """
     s = scored.select(F.col(score).alias("score"), F.col(label).alias("label"))
     curve = metrics.pr_curve(s)
     tuned = metrics.tune_threshold(curve, target_recall)
-    cms = metrics.confusion_matrix(s, tuned)
-    report = metrics.classification_report(metrics.confusion(s, F.lit(0.5)))
+    cms = metrics.confusion_matrix(s, tuned).collect()
+    counts = "threshold_kind STRING, threshold DOUBLE, tn BIGINT, fp BIGINT, fn BIGINT, tp BIGINT"
+    report = {
+        r["threshold_kind"]: metrics.classification_report(s.sparkSession.createDataFrame([r], counts)).collect() for r in cms
+    }
     t = tuned.collect()
     return {
+        "rows": sum(cms[0][c] for c in ("tn", "fp", "fn", "tp")),
         "roc_auc": metrics.roc_auc(s).first()["roc_auc"],
         "average_precision": metrics.average_precision(s).first()["average_precision"],
-        "confusion_matrices": {r["threshold_kind"]: [[r["tn"], r["fp"]], [r["fn"], r["tp"]]] for r in cms.collect()},
-        "classification_report": {r["name"]: r.asDict() for r in report.collect()},
+        "confusion_matrices": {r["threshold_kind"]: [[r["tn"], r["fp"]], [r["fn"], r["tp"]]] for r in cms},
+        "classification_report": {r["name"]: r.asDict() for r in report["default"]},
+        "classification_report_tuned": {r["name"]: r.asDict() for r in report.get("tuned", [])},
         "tuned_threshold": t[0].asDict() if t else None,
     }
 
 
+def at_top(scored: DataFrame, score: str, k: int) -> dict:
+    """Precision and recall of reviewing only the ``k`` rows with the highest scores."""
+    top = scored.orderBy(F.col(score).desc(), *KEYS).limit(k)
+    rows, hits = top.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    positives = scored.where("label = 1").count()
+    return {"k": k, "precision": hits / rows if rows else None, "recall": hits / positives if positives else None}
+
+
 def label_predictions(scored: DataFrame, score: str, threshold: float | None) -> DataFrame:
     t = 0.5 if threshold is None else threshold
     return scored.select(

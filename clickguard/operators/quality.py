@@ -103,11 +103,13 @@ def split_by_keys(
         null_key = F.lit(False)
         for k in key:
             null_key = null_key | F.col(k).isNull()
-        # Keys are near-unique, so a count per key partitions evenly.
-        dup = F.count("*").over(Window.partitionBy(*key)) > 1
-        return df.withColumn(
+        # Keys are near-unique, so a count per key partitions evenly; rows without
+        # a key need no count and are spread by their own number.
+        spread = df.withColumn("_spread", F.when(null_key, F.monotonically_increasing_id()))
+        dup = F.count("*").over(Window.partitionBy(*key, "_spread")) > 1
+        return spread.withColumn(
             "reason", F.when(null_key, "null_key").when(dup, "duplicate_key")
-        )
+        ).drop("_spread")
 
     kept, rejected = {}, {}
     ads = classify(tables["ads"], keys["ads"])

@@ -15,16 +15,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _bucket(v: Column) -> Column:
-    """Order-preserving coarse bucket: about 64 buckets per doubling of |v|."""
-    mag = F.floor(F.log2(F.lit(1.0) + F.abs(v)) * F.lit(64.0)).cast("bigint")
+# Coarse buckets per doubling of |v|: few for each of many groups, many for a single one,
+# whose values (scores, say) may all differ and lie close together.
+GROUPED_BUCKETS = 64.0
+SINGLE_GROUP_BUCKETS = 65536.0
+
+
+def _bucket(v: Column, per_doubling: float) -> Column:
+    """Order-preserving coarse bucket."""
+    mag = F.floor(F.log2(F.lit(1.0) + F.abs(v)) * F.lit(per_doubling)).cast("bigint")
     return F.when(v < 0, -mag - 1).otherwise(mag)
 
 
 def group_quantiles(df: DataFrame, keys: list[str], value: str, qs: dict[str, float]) -> DataFrame:
     """One row per group: its row count ``_n`` and one column per named quantile."""
     vals = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    vals = vals.withColumn("_b", _bucket(F.col("_v")))
+    vals = vals.withColumn("_b", _bucket(F.col("_v"), GROUPED_BUCKETS if keys else SINGLE_GROUP_BUCKETS))
     buckets = vals.groupBy(*keys, "_b").agg(F.count("*").alias("_c"))
     w = Window.partitionBy(*keys).orderBy("_b") if keys else Window.orderBy("_b")
     buckets = buckets.withColumn("_hi_cum", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))

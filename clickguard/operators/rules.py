@@ -53,8 +53,10 @@ def rule_groups(clicks: DataFrame, perf: DataFrame, as_of, ctr_limit: float = 0.
         F.count("*").alias("n_clicks"),
         F.count_if(F.col("click_time") >= ts_lit(since)).alias("_recent"),
     )
-    ip_total = F.sum("n_clicks").over(Window.partitionBy("ip_address"))
-    pair_recent = F.sum("_recent").over(Window.partitionBy("ip_address", "ad_id"))
+    # Groups without an IP have no totals; spread, they don't meet in one task.
+    groups = groups.withColumn("_spread", F.when(F.col("ip_address").isNull(), F.xxhash64("ad_id", "device_type")))
+    ip_total = F.sum("n_clicks").over(Window.partitionBy("ip_address", "_spread"))
+    pair_recent = F.sum("_recent").over(Window.partitionBy("ip_address", "_spread", "ad_id"))
     measured = groups.select(
         "*",
         F.when(F.col("ip_address").isNotNull(), ip_total).alias("_ip_total"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickguard.functions.fuzzy import category_distribution
-from clickguard.operators import cleaning, datasets, features, graph, identity, metrics, quality, reports, rules, signals
+from clickguard.operators import attribution, cleaning, datasets, features, graph, identity, metrics, quality, reports, rules, signals
 from clickguard.plans.context import JobContext
 from clickguard.session import DEFAULT_AS_OF, as_timestamp
 from clickguard.sources.store import export_csv, list_names, path_exists, write_text
@@ -226,13 +226,13 @@ def device_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------ clean layer
 def clean_click_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Replace the script-cleaned click table: device labels, impossible IP blanked, untimed clicks dropped."""
+    """Replace the clean click table: device labels, impossible IP blanked, untimed clicks dropped."""
     ctx = JobContext(spark, root, out)
     return ctx.store.replace(cleaning.clean_clicks(ctx.table("raw_clicks")), "clean", "clicks")
 
 
 def clean_connection_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Replace the script-cleaned sign-up table: repaired or NULL e-mails, impossible IP blanked."""
+    """Replace the clean sign-up table: repaired or NULL e-mails, impossible IP blanked."""
     ctx = JobContext(spark, root, out)
     return ctx.store.replace(cleaning.clean_connections(ctx.table("ad_connections")), "clean", "connections")
 
@@ -593,6 +593,32 @@ def email_alias_groups(spark: SparkSession, root: str) -> DataFrame:
     return identity.email_alias_groups(emails)
 
 
+def detector_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """How well the identity detectors, one by one and together, find the labelled fraud clicks."""
+    hubs, hops = shared_identifier_hubs(spark, root), email_country_hops(spark, root)
+    enriched = JobContext(spark, root).table("enriched_clicks")
+    return identity.detector_scorecard(enriched, hubs, hops, email_alias_groups(spark, root))
+
+
+# ------------------------------------------------------------- attribution
+def attribute_signups(spark: SparkSession, root: str) -> DataFrame:
+    """Each sign-up with the last click that could have led to it; sign-ups without one are suspicious."""
+    ctx = JobContext(spark, root)
+    return attribution.attribute_signups(ctx.table("ad_connections"), ctx.table("raw_clicks"))
+
+
+def channel_install_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per publisher channel, how many clicks led to an install and how fast."""
+    return attribution.channel_install_quality(JobContext(spark, root).table("source_clicks"))
+
+
+def reconcile_billable_clicks(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Valid and invalid clicks per ad and day beside the reported clicks, to dispute bills."""
+    ctx = JobContext(spark, root)
+    staged = cleaning.stage_clicks(ctx.table("raw_clicks"), as_of)
+    return attribution.reconcile_billable_clicks(staged, cleaning.performance_view(ctx.table("ad_performance")), _risk(ctx))
+
+
 # ------------------------------------------------------------------ ingest
 def derive_click_identities(spark: SparkSession, root: str) -> DataFrame:
     """Stable user id and device fingerprint for every delivered click."""
