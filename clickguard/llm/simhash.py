@@ -166,12 +166,15 @@ def hexadecimal(code: Column) -> Column:
     return F.lower(F.lpad(F.hex(code), 16, "0"))
 
 
-def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """Keep, unchanged, the document with the smallest id of every group of near-duplicates.
 
-    Of several rows with that id one stays, and so does one of the documents without an id.
+    Rows are told apart by a key of their own, so different texts stay though they
+    share an id or have none.  A row without an id stays only if its whole group has none.
     """
-    found = near_duplicates(docs, id_col, **options)
-    first = found.where(F.col("id").eqNullSafe(F.col("component"))).select(F.col("id").alias("_first")).distinct()
-    kept = docs.join(first, docs[id_col].eqNullSafe(F.col("_first")), "left_semi")
-    return kept.dropDuplicates([id_col])
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("key")))
+    own = F.col("doc")[id_col]
+    rank = F.struct(own.isNull().alias("unnamed"), own.alias("id"), "key")
+    found = near_duplicates(rows.select(rank.alias("rank"), F.col("doc")[text_col].alias("text")), "rank", "text", **options)
+    first = found.where(F.col("id") == F.col("component")).select("id.key")
+    return rows.join(first, "key", "left_semi").select("doc.*")
