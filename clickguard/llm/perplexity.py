@@ -1,10 +1,11 @@
-"""Perplexity of texts under an n-gram model of trusted text.
-
-The model is interpolated modified Kneser-Ney over the bytes of lower-cased
-text, which covers every language and keeps n-grams short enough to be exact
-64-bit keys.  Counts, context totals and probabilities are tables joined by
-n-gram, so the model may grow with the corpus.  The finished probabilities are
-broadcast to the scoring tasks in shards of bounded size.
+"""Perplexity of texts under a model of pairs of words in trusted text.
+
+The model is interpolated modified Kneser-Ney.  Words are hashed; punctuation
+marks and the characters of scripts without spaces are words too.  The bits of a
+text are a sum over its words and pairs: each word adds what it costs after any
+other word, and each pair that trusted text contains adds the difference to what
+it costs itself.  So texts are scored by one join with a table of these gains,
+which may grow with the corpus like the texts.
 """
 
 from __future__ import annotations
@@ -13,145 +14,107 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickguard.llm.stored import stored
-from clickguard.llm.words import text_bytes
+from clickguard.llm.words import find_words, small_batches, text_bytes
 
-ORDER = 5
-SHARD_GRAMS = 4_000_000
 QUANTILE = 0.99
 HELD_BACK = 5
-_BLOCK_BYTES = 1 << 23
-_PADDING = b"\n" * (ORDER - 1)
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A") : ord("Z") + 1] += 32
+# Keys beside the hashes of words and pairs: the edge of a text, and its number of words.
+EDGE, SIZE = 0x2545F4914F6CDD1D, 1
 
 
-def text_grams(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
-    """(row, n-grams) of texts in order: one n-gram for each byte and the bytes before it.
+def text_pairs(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, word, next word) for the words of all texts that are not empty.
 
-    A long text comes in several parts.
+    An edge stands before the first word and after the last.
     """
-    data, offsets = text_bytes(column)
-    for row, (begin, end) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
-        for k in range(begin, end, _BLOCK_BYTES):
-            before = data[max(begin, k - ORDER + 1) : k]
-            text = np.concatenate([np.frombuffer(_PADDING[len(before) :], np.uint8), before, data[k : min(end, k + _BLOCK_BYTES)]])
-            text = _LOWER[text].astype(np.int64)
-            grams = text[ORDER - 1 :].copy()
-            for back in range(1, ORDER):
-                grams |= text[ORDER - 1 - back : len(text) - back] << (8 * back)
-            yield row, grams
-
-
-def count_grams(rows: DataFrame) -> DataFrame:
-    """(gram, count) of all n-grams in ``rows(text, trusted)``; only trusted texts count, others give 0."""
-
-    def distinct(parts: list[np.ndarray], trusted: bool) -> pa.RecordBatch:
-        grams = np.sort(np.concatenate(parts))
-        first = np.flatnonzero(np.diff(grams, prepend=-1))
-        counts = np.diff(first, append=len(grams)) * trusted
-        return pa.RecordBatch.from_arrays([pa.array(grams[first]), pa.array(counts, pa.int64())], ["gram", "count"])
+    words = find_words(column, signs=True)
+    filled = np.flatnonzero(np.diff(text_bytes(column)[1]))
+    row = np.concatenate([filled, words.row])
+    order = np.argsort(row, kind="stable")
+    row, word = row[order], np.concatenate([np.full(len(filled), EDGE, np.uint64), words.hash])[order]
+    following = np.roll(word, -1)
+    following[np.diff(row, append=-1) != 0] = EDGE
+    return row, word, following
+
+
+def pair_keys(word: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """One hash for each pair of words; ``pair_key`` gives the same."""
+    return word ^ (following << np.uint64(1) | following >> np.uint64(63))
+
+
+def pair_key(word: Column, following: Column) -> Column:
+    """The hash of a pair of words."""
+    return word.bitwiseXOR(F.shiftleft(following, 1).bitwiseOR(F.shiftrightunsigned(following, 63)))
+
+
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """(word, following, count) of all pairs of words in ``texts(text)``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: dict[bool, list[np.ndarray]] = {True: [], False: []}
-        for batch in batches:
-            for trusted in waiting:
-                chosen = batch.column(0).filter(pc.equal(batch.column(1), trusted))
-                for _, grams in text_grams(chosen):
-                    waiting[trusted].append(grams)
-                    if sum(map(len, waiting[trusted])) >= _BLOCK_BYTES:
-                        yield distinct(waiting[trusted], trusted)
-                        waiting[trusted] = []
-        for trusted, parts in waiting.items():
-            if parts:
-                yield distinct(parts, trusted)
-
-    return rows.mapInArrow(count, "gram bigint, count bigint").groupBy("gram").agg(F.sum("count").alias("count"))
-
-
-def discounts(tables: dict[int, DataFrame]) -> dict[int, list[float]]:
-    """What modified Kneser-Ney takes from counts of 1, 2 and more, for each order."""
-    few = [F.count(F.when(F.col("count") == k, 1)).alias(f"n{k}") for k in range(1, 5)]
-    rows = None
-    for order, table in tables.items():
-        row = table.agg(F.lit(order).alias("order"), *few)
-        rows = row if rows is None else rows.union(row)
-    found = {}
-    for order, *n in rows.collect():
-        base = n[0] / max(1, n[0] + 2 * n[1])
-        found[order] = [min(k, max(0.1, k - (k + 1) * base * n[k] / max(1, n[k - 1]))) for k in (1, 2, 3)]
-    return found
-
-
-def gram_bits(grams: DataFrame) -> DataFrame:
-    """(gram, bits): minus log2 of the probability of each n-gram's last byte after the bytes before it."""
-
-    def ending(size: int) -> Column:
-        return F.col("gram").bitwiseAND((1 << 8 * size) - 1)
-
-    seen = {ORDER: grams.where("count > 0")}
-    asked = {ORDER: grams.select("gram")}
-    for order in range(ORDER - 1, 0, -1):
-        seen[order] = stored(seen[order + 1].groupBy(ending(order).alias("gram")).agg(F.count("*").alias("count")))
-        asked[order] = stored(asked[order + 1].select(ending(order).alias("gram")).distinct())
-    cuts = discounts(seen)
-    found = None
-    for order in range(1, ORDER + 1):
-        cut = F.element_at(F.array(*[F.lit(d) for d in cuts[order]]), F.least("count", F.lit(3)).cast("int"))
-        counts = seen[order].withColumn("cut", cut)
-        context = F.shiftright("gram", 8).alias("context")
-        totals = counts.groupBy(context).agg(F.sum("count").alias("total"), F.sum("cut").alias("spared"))
-        rows = asked[order].withColumns({"context": F.shiftright("gram", 8), "shorter": ending(order - 1)})
-        rows = rows.join(counts, "gram", "left").join(totals, "context", "left")
-        if found is None:
-            rows = rows.withColumn("lower", F.lit(1 / 256))
-        else:
-            rows = rows.join(found.select(F.col("gram").alias("shorter"), F.col("chance").alias("lower")), "shorter")
-        own = F.coalesce(F.greatest(F.col("count") - F.col("cut"), F.lit(0.0)), F.lit(0.0))
-        chance = F.coalesce((own + F.col("spared") * F.col("lower")) / F.col("total"), F.col("lower"))
-        found = rows.select("gram", chance.alias("chance"))
-    return found.select("gram", (-F.log2("chance")).cast("float").alias("bits"))
-
-
-class GramTable:
-    """Finds the bits of many n-grams at once: one hashed slot each, then binary search for the rest."""
-
-    def __init__(self, grams: np.ndarray, bits: np.ndarray):
-        order = np.argsort(grams)
-        self.grams, self.bits = grams[order], bits[order]
-        self.shift = np.uint64(64 - min(24, max(8, int(len(grams)).bit_length() + 1)))
-        self.slots = np.zeros(1 << (64 - int(self.shift)), np.int32)
-        self.slots[self._slot(self.grams)] = np.arange(len(grams))
-
-    def _slot(self, grams: np.ndarray) -> np.ndarray:
-        return (grams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> self.shift
-
-    def total(self, grams: np.ndarray) -> float:
-        """Sum of the bits of those n-grams that the table has."""
-        at = self.slots[self._slot(grams)]
-        hit = self.grams[at] == grams
-        rest = grams[~hit]
-        more = np.minimum(np.searchsorted(self.grams, rest), len(self.grams) - 1)
-        return float(self.bits[at[hit]].sum(dtype=float) + self.bits[more[self.grams[more] == rest]].sum(dtype=float))
-
-
-def _add_bits(rows: DataFrame, shard: pa.Table) -> DataFrame:
-    at, text = rows.columns.index("bits"), rows.columns.index("text")
-    shared = rows.sparkSession.sparkContext.broadcast((shard["gram"].to_numpy(), shard["bits"].to_numpy()))
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = GramTable(*shared.value)
-        for batch in batches:
-            bits = batch.column(at).to_numpy().copy()
-            for row, grams in text_grams(batch.column(text)):
-                bits[row] += table.total(grams)
-            yield batch.set_column(at, "bits", pa.array(bits))
-
-    return rows.mapInArrow(add, rows.schema)
+        for batch in small_batches(batches, "text"):
+            _, word, following = text_pairs(batch.column(0))
+            _, first, counts = np.unique(pair_keys(word, following), return_index=True, return_counts=True)
+            columns = word[first].view(np.int64), following[first].view(np.int64), counts
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["word", "following", "count"])
+
+    pairs = texts.mapInArrow(count, "word bigint, following bigint, count bigint")
+    return pairs.groupBy("word", "following").agg(F.sum("count").alias("count"))
+
+
+def with_discounts(table: DataFrame) -> DataFrame:
+    """Add ``cut``, what modified Kneser-Ney takes from counts of 1, 2 and more."""
+    n = table.agg(*[F.count(F.when(F.col("count") == k, 1)) for k in range(1, 5)]).first()
+    base = n[0] / max(1, n[0] + 2 * n[1])
+    cuts = [min(k, max(0.1, k - (k + 1) * base * n[k] / max(1, n[k - 1]))) for k in (1, 2, 3)]
+    return table.withColumn("cut", F.element_at(F.array(*[F.lit(c) for c in cuts]), F.least("count", F.lit(3)).cast("int")))
+
+
+def gains(pairs: DataFrame) -> DataFrame:
+    """(key, gain): bits to add for each word and pair of a text, and for its size.
+
+    ``SIZE`` has the bits of an unknown word, so that keys without a gain add nothing.
+    """
+    pairs = with_discounts(pairs)
+    after = with_discounts(stored(pairs.groupBy(F.col("following").alias("word")).agg(F.count("*").alias("count"))))
+    known, total, spared = after.agg(F.count("*"), F.sum("count"), F.sum("cut")).first()
+    rare = spared / total / (known + 1) if known else 1.0
+    before = pairs.groupBy("word").agg(F.sum("count").alias("total"), F.sum("cut").alias("spared"))
+    chance = (F.col("count") - F.col("cut")) / F.lit(float(total or 1)) + F.lit(rare)
+    # Every word has a word or an edge on both sides, so both tables have it.
+    words = stored(after.select("word", chance.alias("chance")).join(before, "word"))
+    spread = F.col("spared") / F.col("total")
+    ends = words.select(F.col("word").alias("following"), "chance")
+    seen = pairs.join(words.drop("chance"), "word").join(ends, "following")
+    better = 1 + (F.col("count") - F.col("cut")) / (F.col("spared") * F.col("chance"))
+    size = pairs.sparkSession.range(1).select(F.lit(SIZE).cast("bigint").alias("key"), F.lit(-float(np.log2(rare))).alias("gain"))
+    return (
+        words.select(F.col("word").alias("key"), F.log2(F.lit(rare) / (spread * F.col("chance"))).alias("gain"))
+        .union(seen.select(pair_key(F.col("word"), F.col("following")), -F.log2(better)))
+        .union(size)
+    )
+
+
+def text_keys(texts: DataFrame) -> DataFrame:
+    """(text_key, key, n): how often each text of ``texts(text_key, text)`` has each word and pair, and its size."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text"):
+            row, word, following = text_pairs(batch.column(1))
+            filled, sizes = np.unique(row, return_counts=True)
+            row, key = np.concatenate([row, row]), np.concatenate([word, pair_keys(word, following)])
+            order = np.lexsort((key, row))
+            row, key = row[order], key[order]
+            first = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (key != np.roll(key, 1)))
+            counts = np.concatenate([np.diff(first, append=len(key)), sizes])
+            key = np.concatenate([key[first].view(np.int64), np.full(len(filled), SIZE)])
+            texts = batch.column(0).take(pa.array(np.concatenate([row[first], filled])))
+            yield pa.RecordBatch.from_arrays([texts, pa.array(key), pa.array(counts, pa.int32())], ["text_key", "key", "n"])
+
+    return texts.mapInArrow(find, "text_key bigint, key bigint, n int")
 
 
 def text_perplexity(
@@ -161,14 +124,13 @@ def text_perplexity(
     text_col: str = "text",
     lang_col: str = "lang",
     quantile: float = QUANTILE,
-    shard_grams: int = SHARD_GRAMS,
 ) -> DataFrame:
     """(id, lang, perplexity, limit, keep) of every document.
 
     The model learns from the documents whose id is in ``trusted``, but for one in
     ``HELD_BACK``: these are new to it, like other documents.  ``limit`` is the
     ``quantile`` of their perplexity in the document's language, and what lies
-    above it is not kept.  Perplexity is per byte.  An empty or null text has none
+    above it is not kept.  Perplexity is per word.  An empty or null text has none
     and is kept, as is a language without trusted text.  Repeated rows each count;
     rows without an id are never trusted.
     """
@@ -176,14 +138,14 @@ def text_perplexity(
     ids = ids.withColumn("trusted", F.pmod(F.xxhash64("id"), F.lit(HELD_BACK)) != 0)
     rows = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     # The trusted ids grow with the corpus, so they are joined by a shuffle at every size.
-    flagged = rows.select("id", "text").join(ids.hint("merge"), "id", "left").select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
-    bits = stored(gram_bits(stored(count_grams(flagged))))
-    shards = -(-bits.count() // shard_grams)
-    scored = rows.withColumn("bits", F.lit(0.0))
-    for k in range(shards):
-        scored = _add_bits(scored, bits.where(F.pmod(F.xxhash64("gram"), F.lit(shards)) == k).toArrow())
-    size = F.octet_length("text")
-    scored = stored(scored.select("id", "lang", F.when(size > 0, F.pow(F.lit(2.0), F.col("bits") / size)).alias("perplexity")))
+    learned = rows.select("id", "text").join(ids.where("trusted").hint("merge"), "id", "left_semi").select("text")
+    model = stored(gains(stored(count_pairs(learned))))
+    # Equal texts share a key; their bits and sizes add up alike.
+    keyed = rows.withColumn("text_key", F.xxhash64("text"))
+    found = text_keys(keyed.select("text_key", "text")).join(model, "key").groupBy("text_key")
+    size = F.sum(F.when(F.col("key") == SIZE, F.col("n")))
+    found = found.agg(F.pow(F.lit(2.0), F.sum(F.col("n") * F.col("gain")) / size).alias("perplexity"))
+    scored = stored(keyed.drop("text").join(found, "text_key", "left").select("id", "lang", "perplexity"))
     limits = scored.join(ids.where("not trusted"), "id").groupBy(F.col("lang").alias("_lang")).agg(F.percentile_approx("perplexity", quantile, 10_000).alias("limit"))
     keep = F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True)).alias("keep")
     return scored.join(limits, F.col("lang").eqNullSafe(F.col("_lang")), "left").select("id", "lang", "perplexity", "limit", keep)

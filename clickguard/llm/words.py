@@ -35,6 +35,12 @@ def _normal_bytes() -> np.ndarray:
 
 
 NORMAL = _normal_bytes()
+# The same, but only blanks and control characters separate.
+SIGNS = np.where((NORMAL == 0) & (np.arange(256) > ord(" ")), np.arange(256), NORMAL).astype(np.uint8)
+# First two bytes of characters that are words of their own: scripts without spaces, and symbols.
+_ALONE = np.zeros(1 << 16, bool)
+for _first, _last in ((0xE0B8, 0xE0BF), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE280, 0xE9BF), (0xEFBC, 0xEFBF), (0xF090, 0xF4BF)):
+    _ALONE[_first : _last + 1] = True
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -95,18 +101,32 @@ def _block_ends(data: np.ndarray, begin: int, stop: int):
         begin = end
 
 
-def find_words(column: pa.Array) -> Words:
-    """All words of a text column, in order."""
+def _sign_edges(data: np.ndarray) -> np.ndarray:
+    """Where characters that are words of their own begin and end."""
+    symbol = np.flatnonzero((SIGNS[data] != 0) & (NORMAL[data] == 0))
+    lead = np.flatnonzero(data[:-1] >= 0xE0)
+    lead = lead[_ALONE[data[lead].astype(np.int64) << 8 | data[lead + 1]]]
+    return np.concatenate([symbol, symbol + 1, lead, lead + 3 + (data[lead] >= 0xF0)])
+
+
+def find_words(column: pa.Array, signs: bool = False) -> Words:
+    """All words of a text column, in order.
+
+    With ``signs``, each punctuation mark, symbol and character of a script
+    without spaces is a word too.
+    """
+    table = SIGNS if signs else NORMAL
     data, offsets = text_bytes(column)
     starts, ends, hashes = [], [], []
     for begin, end in _block_ends(data, int(offsets[0]), int(offsets[-1])):
-        block = NORMAL[data[begin:end]]
+        block = table[data[begin:end]]
         inside = np.zeros(len(block) + 2, np.int8)
         inside[1:-1] = block != 0
         step = np.diff(inside)
         # A row's first byte starts a word even if the row before it ended in one.
         rows = offsets[np.searchsorted(offsets, begin, "right") : np.searchsorted(offsets, end, "left")] - begin
-        rows = np.unique(rows)
+        rows = np.unique(np.concatenate([rows, _sign_edges(data[begin:end])]) if signs else rows)
+        rows = rows[rows < len(block)]
         joined = rows[(inside[rows] == 1) & (inside[rows + 1] == 1)]
         start = np.flatnonzero(step == 1)
         stop = np.flatnonzero(step == -1)

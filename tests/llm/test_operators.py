@@ -119,5 +119,5 @@ def test_surrogates_are_distinct_and_keep_their_format():
 def test_perplexity_is_higher_for_strange_text(spark):
     rows = [(k, "en", PASSAGE + str(k)) for k in range(30)] + [(99, "en", "§$%&/()=?" * 20), (100, "en", None)]
     docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
-    found = {r.id: r for r in perplexity.text_perplexity(docs, docs.where("doc_id < 30"), shard_grams=200).collect()}
+    found = {r.id: r for r in perplexity.text_perplexity(docs, docs.where("doc_id < 30")).collect()}
     assert found[99].perplexity > 5 * found[1].perplexity and not found[99].keep and found[100].keep
