@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
+from pyspark.sql import DataFrame
 
 from clickguard.llm import perplexity
 from clickguard.llm.words import find_words
@@ -32,3 +34,14 @@ def test_signs_and_unspaced_scripts_are_words():
     words = find_words(texts, signs=True)
     assert [int((words.row == k).sum()) for k in range(5)] == [4, 4, 1, 4, 0]
     assert len(find_words(texts).row) == 6
+
+
+def test_model_stays_on_the_executors(spark, monkeypatch):
+    def refuse(*args, **options):
+        raise AssertionError("the model passes through the driver")
+
+    monkeypatch.setattr(DataFrame, "toArrow", refuse)
+    monkeypatch.setattr(type(spark.range(0)), "toArrow", refuse)
+    monkeypatch.setattr(Broadcast, "__init__", refuse)
+    docs = _docs(spark)
+    perplexity.text_perplexity(docs, docs.where("doc_id < 60")).write.format("noop").mode("overwrite").save()
