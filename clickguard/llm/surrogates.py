@@ -4,13 +4,15 @@ Every detected entity is enciphered within its own format: digits stay digits,
 vowels vowels and consonants consonants of their script, and check digits stay
 right.  The cipher is a permutation without fixed points, so the same entity
 always gets the same surrogate, two entities never share one, and none keeps its
-value.  No table of entities is gathered: the key alone gives the mapping.
+value.  No table of entities is gathered: the key alone gives the mapping.  Names
+are found after a title; their parts are replaced wherever the text repeats them.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 from math import prod
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from clickguard.llm.words import small_batches
 
-# Letters that stand for each other in a surrogate, by script and kind.
+# Letters that stand for each other in a surrogate, by script and kind; ``letters_like`` has those of other scripts.
 ALPHABETS = (
     "0123456789",
     "aeiou",
@@ -46,7 +48,16 @@ _NUMBERS = re.compile(
     r"|(?<!\d)(?P<card>\d(?:[ -]?\d){12,18})(?!\d)"
     r"|(?<!\d)(?P<phone>\+?\d{0,3}[ .-]?\(?\d{2,4}\)?[ .-]\d{3,4}[ .-]?\d{3,4})(?!\d)|(?P<long_phone>\+\d{8,15})(?!\d)"
 )
-_NAME = rf"\b(?:{TITLES})\.? (?P<name>[^\W\d_a-z][^\W\d_]+(?: [^\W\d_a-z][^\W\d_]+)?)"
+PARTICLES = "van|von|vom|zu|zur|der|den|ter|de|del|della|di|da|do|dos|du|la|le|bin|ibn|al|el|y"
+_CASED = [c for c in map(chr, range(0x80, 0x2E00)) if c.lower() != c.upper()]
+_UPPER = "A-Z" + "".join(c for c in _CASED if c != c.lower())
+_MARKS = "".join(c for c in map(chr, range(0x300, 0x1E00)) if unicodedata.category(c) in ("Mn", "Mc"))
+_LETTER = rf"(?:[^\W\d_]|[{_MARKS}])"
+_WORD = rf"[{_UPPER}](?:(?:['’](?={_LETTER}{{2}})|-(?=[{_UPPER}]))?{_LETTER})+"
+_PART = rf"(?:(?:{PARTICLES})[ -])*(?:[{_UPPER}]\. ?)*{_WORD}"
+# Without capitals nothing shows where a name ends, so it has three words at most.
+_UNCASED = rf"[^\W\d_A-Za-z{''.join(_CASED)}]{_LETTER}*"
+_NAME = rf"\b(?:(?:{TITLES})\.? )+(?P<name>{_PART}(?: {_PART})*|{_UNCASED}(?: {_UNCASED}){{0,2}})"
 # A pattern is tried only on texts that contain one of its marks.
 PATTERNS = (
     (("@",), re.compile(f"(?P<email>{_EMAIL})")),
@@ -83,12 +94,29 @@ def permuted(key: bytes, kind: str, digits: list[int], sizes: list[int]) -> list
     return out[::-1]
 
 
+@lru_cache(1 << 16)
+def letters_like(letter: str) -> str | None:
+    """The letters or digits that may replace a lower-case one; None for other characters."""
+    if letter in _ALPHABET_OF:
+        return _ALPHABET_OF[letter]
+    if letter.isdecimal():
+        zero = ord(letter) - unicodedata.decimal(letter)
+        return "".join(map(chr, range(zero, zero + 10)))
+    if not letter.isalpha():
+        return None
+    # Scripts begin at multiples of 128.
+    first, kind = ord(letter) & ~127, unicodedata.category(letter)
+    near = [c for c in map(chr, range(first, first + 128)) if unicodedata.category(c) == kind and c not in _ALPHABET_OF]
+    found = "".join(c for c in near if len(c.upper()) == 1 and c.upper().lower() == c)
+    return found if letter in found else None
+
+
 def same_format(key: bytes, kind: str, text: str, alphabet: str | None = None) -> str:
     """Exchange each letter and digit within its alphabet; other characters and upper case stay."""
     low = [c.lower() if len(c.lower()) == 1 else c for c in text]
-    letters = [alphabet if alphabet and c in alphabet else _ALPHABET_OF.get(c) for c in low]
+    letters = [alphabet if alphabet and c in alphabet else letters_like(c) for c in low]
     at = [k for k, found in enumerate(letters) if found]
-    frame = "".join("9" if found == ALPHABETS[0] else "a" if found else "" for found in letters)
+    frame = "".join("9" if found and found[0].isdecimal() else "a" if found else "" for found in letters)
     new = permuted(key, f"{kind}:{frame}", [letters[k].index(low[k]) for k in at], [len(letters[k]) for k in at])
     out = list(text)
     for k, index in zip(at, new):
@@ -103,9 +131,22 @@ def check_digit(digits: str) -> str:
     return str(-total % 10)
 
 
+def _name_part(key: bytes, part: str) -> str:
+    """The surrogate of one word of a name; the last letter keeps the gender where a script has capitals."""
+    if part in PARTICLES.split("|"):
+        return part
+    kept = len(part) > 1 and (part[-1] == "." or part[-1].lower() != part[-1].upper())
+    return same_format(key, "name", part[:-1]) + part[-1] if kept else same_format(key, "name", part)
+
+
 @lru_cache(1 << 16)
 def surrogate(key: bytes, kind: str, text: str) -> str:
     """The replacement of one entity."""
+    zeros = {ord(c) - unicodedata.decimal(c) for c in text if c.isdecimal()}
+    if kind in ("ip", "ssn", "card", "phone", "long_phone") and len(zeros) == 1 and zeros != {ord("0")}:
+        zero = zeros.pop()
+        plain = text.translate({zero + k: str(k) for k in range(10)})
+        return surrogate(key, kind, plain).translate({ord("0") + k: chr(zero + k) for k in range(10)})
     if kind == "email":
         name, _, host = text.rpartition("@")
         host, dot, top = host.rpartition(".")
@@ -123,17 +164,27 @@ def surrogate(key: bytes, kind: str, text: str) -> str:
         return text[:4] + same_format(key, kind, text[4:])
     if kind == "secret" and not set(text.lower()) - set(_HEX):
         return same_format(key, "hexadecimal", text, _HEX)
-    if kind == "name":  # the title and each last letter keep the gender
-        return " ".join(same_format(key, kind, part[:-1]) + part[-1] for part in text.split(" "))
+    if kind == "name":
+        return re.sub(r"[^ .-]+\.?", lambda part: _name_part(key, part[0]), text)
     return same_format(key, kind.removeprefix("long_"), text)
 
 
+def repeated_names(text: str, names: list[str]) -> Iterator[tuple[int, int, str]]:
+    """Where a text has words of the ``names`` found in it, also in capitals."""
+    parts = {part for name in names for part in re.split("[ .-]+", name) if len(part) > 1} - set(PARTICLES.split("|"))
+    forms = sorted({form for part in parts for form in (part, part.upper()) if len(form) == len(part)}, key=len, reverse=True)
+    if forms:
+        for m in re.finditer(rf"(?<![\w{_MARKS}])(?:{'|'.join(map(re.escape, forms))})(?![\w{_MARKS}])", text):
+            yield *m.span(), "name"
+
+
 def entities(text: str) -> list[tuple[int, int, str]]:
     """(start, end, type) of the personal data in a text, in order and without overlap."""
     found = []
     for marks, pattern in PATTERNS:
         if any(mark in text for mark in marks):
             found += [(*m.span(m.lastgroup), m.lastgroup) for m in pattern.finditer(text)]
+    found += repeated_names(text, [text[start:end] for start, end, kind in found if kind == "name"])
     for run in _NUMBER_LIKE.finditer(text):
         found += [(*m.span(), m.lastgroup) for m in _NUMBERS.finditer(text, *run.span())]
     found.sort(key=lambda e: (e[0], -e[1]))
