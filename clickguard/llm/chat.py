@@ -1,9 +1,9 @@
 """Chat formatting that can be read back exactly.
 
 A conversation is written as one text in which control strings mark each turn.
-Each turn is first written as it is and read back by the same grammar; if the
-role or text that comes back differs from the source, because it contains control
-strings itself, those are escaped and the turn then comes back identical.
+A turn is written as it is if it contains no control string and the same grammar
+reads it back unchanged.  In all others every ``<|`` is escaped, so that control
+strings stand only between turns, and the turn then comes back identical.
 """
 
 from __future__ import annotations
@@ -63,7 +63,7 @@ def format_chats(
     rows = turns.select(F.col(id_col).alias("id"), F.col(turn_col).alias("turn"), role.alias("role"), text.alias("text"))
     source = F.array(F.struct("role", "text"))
     as_is = turn_text(_role(F.col("role"), encode=True), F.col("text"))
-    same = (parsed_turns(as_is) == source) & ~F.concat("role", "text").contains(START)
+    same = (parsed_turns(as_is) == source) & ~F.concat("role", "text").rlike(r"<\|im_(start|end)\|>")
     rows = rows.withColumn("safe", same).select(
         "id",
         "turn",
