@@ -75,19 +75,17 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     folder = warc.new_archive_folder(spark)
     warc.write_archives(read_table(spark, root, "pages"), folder)
     records = warc.read_payloads(warc.reassemble(warc.read_records(spark, folder)))
-    page = lambda name: F.regexp_extract(name, "<urn:page:(.*)>", 1).cast("bigint")
-    size = F.octet_length("payload").cast("bigint")
-    found = records.select(
-        page("record_id").alias("page_id"), size.alias("bytes"), "found_digest", F.col("type").alias("record_type"), page("refers_to").alias("refers_to")
+    page, size = F.col("page_id").cast("bigint"), F.octet_length("payload").cast("bigint")
+    found = stored(records.select("record_id", page.alias("page_id"), size.alias("bytes"), "found_digest", "type", "refers_to"))
+    kept = found.where("refers_to is null").select(
+        F.col("record_id").alias("kept"), F.col("page_id").alias("kept_id"), F.col("bytes").alias("kept_bytes"), F.col("found_digest").alias("kept_digest")
     )
-    found = stored(found)
-    kept = found.where("refers_to is null").select(F.col("page_id").alias("kept_id"), F.col("bytes").alias("kept_bytes"), F.col("found_digest").alias("kept_digest"))
-    return found.join(kept, found["refers_to"] == kept["kept_id"], "left").select(
+    return found.join(kept, found["refers_to"] == kept["kept"], "left").select(
         "page_id",
         F.coalesce("bytes", "kept_bytes").alias("payload_bytes"),
         F.coalesce("found_digest", "kept_digest").alias("payload_digest"),
-        "record_type",
-        "refers_to",
+        F.col("type").alias("record_type"),
+        F.col("kept_id").alias("refers_to"),
     )
 
 

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickguard.llm.stored import stored
 from clickguard.session import checkpoint_dir
 
 SEGMENT_CHARS = 1 << 16
@@ -56,24 +57,25 @@ def record(headers: dict[str, object], block: str) -> str:
     return BREAK.join(lines) + RECORD_END + block
 
 
-def page_records(key: str, url: str | None, text: str, first: str | None) -> Iterator[str]:
-    """The records of one page: a response in one or more segments, or a revisit of page ``first``."""
-    name = f"<urn:page:{key}>"
-    common = {"WARC-Target-URI": " ".join((url or "").split()), "WARC-Payload-Digest": f"sha1:{digest(text.encode())}"}
+def page_records(name: str, page: str | None, url: str | None, text: str | None, sha1: str, first: str | None) -> Iterator[str]:
+    """The records of one page: a response in one or more segments, or a revisit of the record ``first``."""
+    own = {"WARC-Record-ID": f"<urn:uuid:{name}>"} | ({} if page is None else {"Page-ID": page})
+    payload = base64.b32encode(bytes.fromhex(sha1)).decode()
+    common = {**own, "WARC-Target-URI": " ".join((url or "").split()), "WARC-Payload-Digest": f"sha1:{payload}"}
     answer = f"HTTP/1.1 200 OK{BREAK}Content-Type: text/html; charset=utf-8{BREAK}Transfer-Encoding: chunked{RECORD_END}"
     if first is not None:
-        refers = {"WARC-Type": "revisit", "WARC-Record-ID": name, **common, "WARC-Refers-To": f"<urn:page:{first}>"}
-        yield record(refers, answer)
+        yield record({"WARC-Type": "revisit", **common, "WARC-Refers-To": f"<urn:uuid:{first}>"}, answer)
         return
     block = answer + chunked(text)
     parts = [block[k : k + SEGMENT_CHARS] for k in range(0, len(block), SEGMENT_CHARS)]
-    opening = {"WARC-Type": "response", "WARC-Record-ID": name, **common}
+    opening = {"WARC-Type": "response", **common}
     if len(parts) == 1:
         yield record(opening, block)
         return
     yield record({**opening, "WARC-Segment-Number": 1}, parts[0])
     for number, part in enumerate(parts[1:], 2):
-        more = {"WARC-Type": "continuation", "WARC-Record-ID": f"<urn:page:{key}:{number}>", "WARC-Segment-Origin-ID": name, "WARC-Segment-Number": number}
+        segment = uuid.uuid5(uuid.UUID(name), str(number))
+        more = {"WARC-Type": "continuation", "WARC-Record-ID": f"<urn:uuid:{segment}>", "WARC-Segment-Origin-ID": own["WARC-Record-ID"], "WARC-Segment-Number": number}
         total = {"WARC-Segment-Total-Length": len(block.encode())} if number == len(parts) else {}
         yield record({**more, **total}, part)
 
@@ -81,26 +83,30 @@ def page_records(key: str, url: str | None, text: str, first: str | None) -> Ite
 def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", text_col: str = "html") -> None:
     """Write one or more records for every page to gzip-compressed archives in a new folder.
 
-    Of the pages with equal payloads, that with the largest id holds the payload
-    and the others revisit it.  A null text is an empty payload.  Pages must have
-    an id of their own: a repeated row is archived again under the same record id,
-    and a page without an id is not archived.
+    Each row gets a record id of its own, also if its page id is null or repeated;
+    the page id stands in a header.  Of the rows with equal payloads, one with the
+    largest page id holds the payload and the others revisit it.  A null text is an
+    empty payload.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = pages.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), text.alias("text"))
-    rows = rows.withColumn("payload", F.sha2("text", 256))
-    unique = rows.groupBy("id").agg(F.min("payload").alias("payload"))
-    shared = unique.groupBy("payload").agg(F.max("id").alias("first"), F.count("*").alias("pages")).where("pages > 1")
-    revisits = unique.join(shared, "payload").where("id <> first").select("id", "first")
-    rows = rows.join(revisits, "id", "left").select(F.col("id").cast("string"), "url", "text", F.col("first").cast("string"))
+    payload = F.unhex(F.sha2(text, 256)).alias("payload")
+    rows = pages.select(F.uuid().alias("name"), F.col(id_col).alias("page"), F.col(url_col).alias("url"), payload, F.sha1(text).alias("sha1"))
+    rows = stored(rows)  # without the texts; the names must not change
+    first = stored(rows.groupBy("payload").agg(F.max(F.struct("page", "name", "url", "sha1")).alias("first")))
+    texts = pages.select(payload, text.alias("text")).dropDuplicates(["payload"])
+    head = [F.col(f"first.{c}") for c in ("name", "page", "url")]
+    responses = texts.join(first, "payload").select(*head, "text", "first.sha1", F.lit(None).cast("string").alias("refers_to"))
+    others = rows.join(first, "payload").where(F.col("name") != F.col("first.name"))
+    revisits = others.select("name", "page", "url", F.lit(None).cast("string").alias("text"), "sha1", F.col("first.name").alias("refers_to"))
+    records = responses.union(revisits).withColumn("page", F.col("page").cast("string"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            records = [r for row in zip(*(c.to_pylist() for c in batch.columns)) for r in page_records(*row)]
-            yield pa.RecordBatch.from_arrays([pa.array(records, pa.string())], ["value"])
+            lines = [r for row in zip(*(c.to_pylist() for c in batch.columns)) for r in page_records(*row)]
+            yield pa.RecordBatch.from_arrays([pa.array(lines, pa.string())], ["value"])
 
     # The text writer ends every row with the line breaks that end a record.
-    writer = rows.mapInArrow(write, "value string").write.option("lineSep", RECORD_END).option("compression", "gzip")
+    writer = records.mapInArrow(write, "value string").write.option("lineSep", RECORD_END).option("compression", "gzip")
     writer.option("maxRecordsPerFile", FILE_RECORDS).text(path)
 
 
@@ -125,14 +131,14 @@ def parse(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 _RECORD = (
-    "record_id string, type string, refers_to string, payload_digest string, origin string, segment int, total bigint, content binary"
+    "record_id string, page_id string, type string, refers_to string, payload_digest string, origin string, segment int, total bigint, content binary"
 )
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the archives in a folder, segments apart."""
     names = [c.split()[0] for c in _RECORD.split(", ")]
-    kinds = [pa.string()] * 5 + [pa.int32(), pa.int64(), pa.binary()]
+    kinds = [pa.string()] * 6 + [pa.int32(), pa.int64(), pa.binary()]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,7 +146,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                 rows, size = [], 0
                 for h, content in parse(archive.as_py()):
                     name, number, total = h["warc-record-id"], h.get("warc-segment-number"), h.get("warc-segment-total-length")
-                    known = h["warc-type"], h.get("warc-refers-to"), h.get("warc-payload-digest", "").removeprefix("sha1:")
+                    known = h.get("page-id"), h["warc-type"], h.get("warc-refers-to"), h.get("warc-payload-digest", "").removeprefix("sha1:")
                     origin = h.get("warc-segment-origin-id", name) if number else None
                     rows.append((name, *known, origin, int(number or 0), total and int(total), content))
                     size += len(content)
@@ -158,19 +164,19 @@ def reassemble(records: DataFrame) -> DataFrame:
 
     A segment that was archived more than once counts once.
     """
-    whole = records.where("origin is null").select("record_id", "type", "refers_to", "payload_digest", "content", F.lit(True).alias("complete"))
+    whole = records.where("origin is null").select("record_id", "page_id", "type", "refers_to", "payload_digest", "content", F.lit(True).alias("complete"))
     first = lambda name: F.max(F.when(F.col("segment") == 1, F.col(name))).alias(name)
     parts = F.sort_array(F.collect_list(F.struct("segment", "content")))
     once = F.filter("parts", lambda part, k: (k == 0) | (part["segment"] != F.get(F.col("parts.segment"), k - 1)))
     joined = (
         records.where("origin is not null")
         .groupBy("origin")
-        .agg(first("type"), first("refers_to"), first("payload_digest"), F.max("total").alias("total"), parts.alias("parts"))
+        .agg(first("page_id"), first("type"), first("refers_to"), first("payload_digest"), F.max("total").alias("total"), parts.alias("parts"))
         .withColumn("parts", once)
         .withColumn("content", F.aggregate("parts.content", F.lit(b""), lambda a, b: F.concat(a, b)))
         .withColumn("complete", F.coalesce(F.octet_length("content") == F.col("total"), F.lit(False)))
     )
-    return whole.union(joined.select(F.col("origin"), "type", "refers_to", "payload_digest", "content", "complete"))
+    return whole.union(joined.select(F.col("origin"), "page_id", "type", "refers_to", "payload_digest", "content", "complete"))
 
 
 def read_payloads(records: DataFrame) -> DataFrame:
@@ -191,10 +197,10 @@ def read_payloads(records: DataFrame) -> DataFrame:
                     body = unchunked(body)
                 payloads.append(body)
                 found.append(None if body is None else digest(body))
-            columns = [*(batch.column(c) for c in ("record_id", "type", "refers_to", "payload_digest")), pa.array(payloads, pa.binary()), pa.array(found, pa.string())]
-            yield pa.RecordBatch.from_arrays(columns, ["record_id", "type", "refers_to", "payload_digest", "payload", "found_digest"])
+            columns = [*(batch.column(c) for c in ("record_id", "page_id", "type", "refers_to", "payload_digest")), pa.array(payloads, pa.binary()), pa.array(found, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["record_id", "page_id", "type", "refers_to", "payload_digest", "payload", "found_digest"])
 
-    schema = "record_id string, type string, refers_to string, payload_digest string, payload binary, found_digest string"
+    schema = "record_id string, page_id string, type string, refers_to string, payload_digest string, payload binary, found_digest string"
     decoded = records.mapInArrow(decode, schema)
     return decoded.withColumn("intact", F.coalesce(F.col("found_digest") == F.col("payload_digest"), F.col("type") == "revisit"))
 

@@ -37,7 +37,7 @@ def test_every_operator_takes_them(spark, docs, out_dir):
     assert chat.format_chats(turns).count() == min(n, 1)
     pages = docs.select(F.col("doc_id").alias("page_id"), F.col("lang").alias("url"), F.col("text").alias("html"))
     warc.write_archives(pages, f"{out_dir}/archives")
-    assert warc.read_payloads(warc.reassemble(warc.read_records(spark, f"{out_dir}/archives"))).count() == 0
+    assert warc.read_payloads(warc.reassemble(warc.read_records(spark, f"{out_dir}/archives"))).count() == n
 
 
 def test_pipeline_takes_them(spark, docs, out_dir):

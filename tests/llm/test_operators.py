@@ -101,9 +101,9 @@ def test_archives_keep_long_and_shared_pages(spark, out_dir):
     long = "é\r\n\r\n" * 50_000
     pages = spark.createDataFrame([(1, "u", long), (2, "u", "x"), (3, None, "x"), (4, "u", None)], "page_id long, url string, html string")
     warc.write_archives(pages, f"{out_dir}/archives")
-    found = {r.record_id: r for r in warc.read_payloads(warc.reassemble(warc.read_records(spark, f"{out_dir}/archives"))).collect()}
-    assert bytes(found["<urn:page:1>"].payload).decode() == long and all(r.intact for r in found.values())
-    assert found["<urn:page:2>"].refers_to == "<urn:page:3>" and found["<urn:page:4>"].payload == b""
+    found = {r.page_id: r for r in warc.read_payloads(warc.reassemble(warc.read_records(spark, f"{out_dir}/archives"))).collect()}
+    assert bytes(found["1"].payload).decode() == long and all(r.intact for r in found.values())
+    assert found["2"].refers_to == found["3"].record_id and found["4"].payload == b""
 
 
 def test_surrogates_are_distinct_and_keep_their_format():
