@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickguard.llm import decontaminate, line_dedup, packing, perplexity, simhash, surrogates, toxicity, warc
+from clickguard.llm import decontaminate, line_dedup, packing, perplexity, simhash, surrogates, top_scores, toxicity, vector_codes, warc
 from clickguard.llm.stored import stored
+from clickguard.llm.vectors import in_steps, is_complete
 from clickguard.session import prepare_session
 from clickguard.sources.tables import read_table
 
@@ -112,3 +114,31 @@ def document_perplexity(spark: SparkSession, root: str) -> DataFrame:
     prepare_session(spark)
     good = read_table(spark, root, "labels").where("quality = 1")
     return perplexity.text_perplexity(read_table(spark, root, "documents"), good).withColumnRenamed("id", "doc_id")
+
+
+def embeddings_in_steps(spark: SparkSession, root: str, steps: int) -> DataFrame:
+    """(id, vector, label) of all complete embeddings, in whole steps of ``1 / steps``."""
+    rows = read_table(spark, root, "embeddings").where(is_complete(F.col("embedding")))
+    return rows.select(F.col("vec_id").alias("id"), in_steps(F.col("embedding"), steps).alias("vector"), "label")
+
+
+def highest_scores(spark: SparkSession, root: str, k: int = 20, one_in: int = 20) -> DataFrame:
+    """The ``k`` most similar embeddings of every ``one_in``-th one, among all others, to judge an index by."""
+    prepare_session(spark)
+    vectors = embeddings_in_steps(spark, root, 64)
+    found = top_scores.top_scores(vectors, vectors.where(F.col("id") % one_in == 0), k)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """A 16-byte code for every embedding, what it loses, and what all of the same label lose."""
+    prepare_session(spark)
+    vectors = embeddings_in_steps(spark, root, 256)
+    codes, books = vector_codes.learn_codes(vectors)
+    digits = F.transform("code", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0"))
+    rows = stored(codes.join(vectors.select("id", "label"), "id").select("id", "label", F.array_join(digits, "").alias("code"), "error"))
+    labels = rows.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    books_hash = hashlib.sha256(",".join(str(x) for x in books.reshape(-1).tolist()).encode()).hexdigest()
+    return rows.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        F.col("id").alias("vec_id"), "code", "error", "label_error", F.lit(books_hash).alias("codebooks_sha256")
+    )
