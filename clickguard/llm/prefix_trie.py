@@ -217,7 +217,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     )
     hashes = _ends_hashes(shared.where("last").select("prefix", "conv_id"))
     none, itself = F.sha2(F.lit(""), 256), F.sha2(F.col("conv_id").cast("string"), 256)
-    nodes = nodes.join(sums, "prefix").join(hashes, "prefix", "left").withColumn("ends_sha256", F.coalesce("ends_sha256", none))
+    nodes = stored(nodes.join(sums, "prefix").join(hashes, "prefix", "left").withColumn("ends_sha256", F.coalesce("ends_sha256", none)))
 
     alone = {
         "n_convs": F.lit(1).cast("long"), "n_children": F.when(F.col("last"), 0).otherwise(1).cast("long"), "n_leaves": F.lit(1).cast("long"),

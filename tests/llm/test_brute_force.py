@@ -77,9 +77,14 @@ def test_fingerprint_equals_a_count_of_all_bits(text):
     assert simhash.fingerprint(text) & (2**64 - 1) == expected
 
 
-def test_repeated_long_page_reads_back_once(spark, out_dir):
+def test_repeated_long_page_is_stored_once(spark, out_dir):
+    """Every row has a record of its own; of two with equal payloads one revisits the other."""
     long = "0123456789" * 20_000
     pages = spark.createDataFrame([(1, "u", long), (1, "u", long), (None, "u", "x")], "page_id long, url string, html string")
     warc.write_archives(pages, f"{out_dir}/archives")
-    (row,) = warc.read_payloads(warc.reassemble(warc.read_records(spark, f"{out_dir}/archives"))).collect()
-    assert row.intact and bytes(row.payload).decode() == long
+    rows = warc.read_payloads(warc.reassemble(warc.read_records(spark, f"{out_dir}/archives"))).collect()
+    assert sorted(r.type for r in rows) == ["response", "response", "revisit"]
+    stored = [r for r in rows if r.type == "response"]
+    assert all(r.intact for r in stored) and sorted(bytes(r.payload).decode() for r in stored) == [long, "x"]
+    (copy,) = (r for r in rows if r.type == "revisit")
+    assert copy.refers_to in {r.record_id for r in stored if len(r.payload) == len(long)}
