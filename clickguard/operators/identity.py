@@ -59,24 +59,32 @@ def ingest_clicks(source: DataFrame, load_number: int) -> DataFrame:
     row_index = F.col("_off") + (F.col("_mono") - F.shiftleft(F.col("_pid").cast("bigint"), 33))
     return with_pos.join(F.broadcast(offsets), "_pid").select(
         (F.lit(load_number).cast("bigint") * F.lit(LOAD_ID_SHIFT) + row_index).alias("click_id"),
-        *ingest_columns(),
+        *ingest_columns(source.columns),
     )
 
 
-def ingest_columns() -> list:
-    """Column rules of the raw click layout, shared by the batch and the streaming ingest."""
+def ingest_columns(supplied: list[str]) -> list:
+    """Column rules of the raw click layout, shared by the batch and the streaming ingest.
+
+    Ad, referrer and user agent are the log's own where it supplies them.  Columns
+    that the layout lacks, such as identity fields, follow unchanged.
+    """
+    def own(name: str):
+        return F.col(name) if name in supplied else F.lit(None).cast("string").alias(name)
+
     return [
-        F.lit(None).cast("string").alias("ad_id"),
+        own("ad_id"),
         C.int_to_ipv4("ip").alias("ip_address"),
         F.col("device").cast("string").alias("device_type"),
         parse_event_time("click_time").alias("click_time"),
-        F.lit(None).cast("string").alias("referrer_url"),
-        F.lit(None).cast("string").alias("user_agent"),
+        own("referrer_url"),
+        own("user_agent"),
         "app",
         "os",
         "channel",
         parse_event_time("attributed_time").alias("attributed_time"),
         "is_attributed",
+        *[c for c in supplied if c not in (*RAW_LOAD_COLUMNS, "ip", "device")],
     ]
 
 

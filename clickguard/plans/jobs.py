@@ -9,13 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from clickguard.functions.fuzzy import category_distribution
-from clickguard.operators import attribution, cleaning, datasets, features, graph, identity, metrics, quality, reports, rules, signals
+from clickguard.functions.columns import is_valid_ipv4
+from clickguard.operators import (
+    alarms, attribution, cleaning, datasets, density, features, graph, identity, ip_graph, metrics, quality, reach, reports, reputation,
+    rings, rules, signals,
+)
 from clickguard.plans.context import JobContext
-from clickguard.session import DEFAULT_AS_OF, as_timestamp
+from clickguard.session import DEFAULT_AS_OF, as_timestamp, ts_lit
 from clickguard.sources.store import export_csv, list_names, path_exists, write_text
-from clickguard.sources.tables import KEYS, SIGNALS_SCHEMA, schema_of
+from clickguard.sources.tables import KEYS, SIGNALS_SCHEMA, conform_types, schema_of
 
 RAW_TABLES = ["ads", "raw_clicks", "ad_performance", "ad_connections"]
 
@@ -64,6 +69,11 @@ def suspect_clicks_hourly(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -
     return rules.suspect_clicks_hourly(rules.suspect_clicks(ctx.table("raw_clicks"), _hits(ctx, as_of)))
 
 
+def suspect_click_alarms(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, weeks: int = 3, slack: float = 0.5, limit: float = 10.0) -> DataFrame:
+    """Hours of the last week in which an ad's suspect clicks had risen too far above their weekly rhythm."""
+    return alarms.suspect_click_alarms(suspect_click_rows(spark, root, as_of), as_of, weeks, slack, limit)
+
+
 def recent_click_bursts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Clicks per (ad, IP) in the minute before ``as_of``, the input of the burst rule."""
     return rules.recent_bursts(JobContext(spark, root).table("raw_clicks"), as_of)
@@ -393,6 +403,23 @@ def store_risk(ctx: JobContext) -> DataFrame:
     return ctx.store.replace(features.ip_risk_features(*_risk_inputs(ctx)), "bi", "fraud_features")
 
 
+def ad_day_ip_reputation(spark: SparkSession, root: str) -> DataFrame:
+    """Per ad and day, how many clicks came from IPs already known as risky before that day."""
+    ctx = JobContext(spark, root)
+    return reputation.ad_day_reputation(ctx.table("raw_clicks"), ctx.table("risk_snapshots"))
+
+
+def publish_ip_blocklist(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """Store today's IP risk verdicts as a snapshot and publish the IPs to block, with what changed since the last one."""
+    ctx = JobContext(spark, root, out)
+    risk = store_risk(ctx)
+    snapshots = store_snapshot(ctx, risk, as_of)
+    today = F.lit(as_timestamp(as_of).date())
+    listed = ctx.store.replace(reputation.blocklist(risk, snapshots, today, is_valid_ipv4("ip_address")), "bi", "ip_blocklist")
+    export_csv(ctx.store, listed.where("status <> 'removed'"), "ip_blocklist", order_by=[F.col("ip_address")])
+    return listed
+
+
 def _risk(ctx: JobContext) -> DataFrame:
     return features.ip_risk_features(*_risk_inputs(ctx))
 
@@ -422,6 +449,26 @@ def campaign_bounce_rate(spark: SparkSession, root: str) -> DataFrame:
     return reports.campaign_bounce_rate(ctx.table("ads"), ctx.table("ad_performance"))
 
 
+def campaign_reach(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, since=None, out: str | None = None) -> DataFrame:
+    """Distinct IPs that each campaign reached per day and over the last 7 and 28 days, estimated from stored summaries.
+
+    ``since`` adds new days alone: clicks before that date are not read, their
+    stored summaries stay.  ``reach.reach_between`` answers any other range from
+    the same table.
+    """
+    ctx = JobContext(spark, root, out)
+    clicks = ctx.table("raw_clicks")
+    if since is not None:
+        clicks = clicks.where(F.col("click_time") >= ts_lit(since))
+    daily = reach.daily_reach(cleaning.stage_clicks(clicks, as_of), cleaning.ads_view(ctx.table("ads")))
+    ctx.store.write_partitions(daily, "features", "campaign_reach", "date")
+    stored = ctx.store.read("features", "campaign_reach", REACH_SCHEMA)
+    return reach.rolling_reach(stored if stored is not None else daily, as_timestamp(as_of).date())
+
+
+REACH_SCHEMA = "campaign_name STRING, date DATE, clicks BIGINT, ips BINARY"
+
+
 def top_click_ips(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The busiest IP texts with the number of distinct ads each clicked."""
     return reports.top_click_ips(JobContext(spark, root).table("raw_clicks"), n)
@@ -481,6 +528,16 @@ def publish_views(ctx: JobContext, as_of) -> DataFrame:
     }
     for name, df in views.items():
         df.createOrReplaceTempView(name)
+    store_snapshot(ctx, risk, as_of)
+    counts = [ctx.spark.table(n).agg(F.lit(n).alias("view_name"), F.count("*").alias("row_count")) for n in views]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def store_snapshot(ctx: JobContext, risk: DataFrame, as_of) -> DataFrame:
+    """Store today's verdicts in the snapshot table, in place of any of the same date; returns the table."""
     snap_schema = schema_of("risk_snapshots")
     snapshots = ctx.store.read("bi", "risk_snapshots", snap_schema)
     # One date a day; a date is stored whole or not at all.
@@ -492,11 +549,7 @@ def publish_views(ctx: JobContext, as_of) -> DataFrame:
         *[c.name for c in snap_schema.fields if c.name != "snapshot_date"],
     )
     ctx.store.write_partitions(today, "bi", "risk_snapshots", "snapshot_date")
-    counts = [ctx.spark.table(n).agg(F.lit(n).alias("view_name"), F.count("*").alias("row_count")) for n in views]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return ctx.store.read("bi", "risk_snapshots", snap_schema)
 
 
 # ------------------------------------------------------------------ graph
@@ -515,6 +568,14 @@ def top_degree_ips(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return graph.top_degree_ips(edges, n)
 
 
+def ip_graph_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per IP, its place in the IP-ad click graph, to feed fraud models and reveal groups that click the same ads."""
+    ctx = JobContext(spark, root)
+    clicks = ctx.table("raw_clicks")
+    _, edges = graph.click_graph(clicks)
+    return ip_graph.ip_graph_features(edges, clicks, ctx.table("ad_performance"))
+
+
 def induced_ip_ad_subgraph(spark: SparkSession, root: str, n_ips: int = 20, n_ads: int = 10) -> DataFrame:
     """Click-graph edges among the earliest-seen IPs and ads, for drawing."""
     return graph.induced_subgraph(JobContext(spark, root).table("raw_clicks"), n_ips, n_ads)
@@ -567,6 +628,22 @@ def entity_ring_scores(spark: SparkSession, root: str, out: str | None = None, r
     return identity.ring_scores(result, enriched)
 
 
+def lockstep_ips(spark: SparkSession, root: str, min_shared: int = 3, min_similarity: float = 0.3) -> DataFrame:
+    """Pairs of IPs that keep clicking the same ads on the same days: machines under one control."""
+    return rings.lockstep_ips(JobContext(spark, root).table("enriched_clicks"), min_shared, min_similarity)
+
+
+def spread_ring_risk(
+    spark: SparkSession, root: str, known_until="2026-03-15 00:00:00", restart: float = 0.15, out: str | None = None, run: str = "default"
+) -> DataFrame:
+    """Spread risk from known fraud rings over the entity graph, to rank what lies around them; stored and resumable."""
+    ctx = JobContext(spark, root, out)
+    enriched = ctx.table("enriched_clicks")
+    edges, known = identity.entity_edges(enriched), rings.known_ring_nodes(enriched, ts_lit(known_until))
+    folder = _search_folder(ctx, "ring_risk", run, restart, _edges_mark(edges), _edges_mark(known))
+    return ctx.store.replace(rings.spread_risk(edges, known, folder, restart), "graph", "ring_risk")
+
+
 def shared_identifier_hubs(
     spark: SparkSession, root: str, min_users_per_ip: int = 20, min_users_per_fingerprint: int = 10, min_devices_per_email: int = 3
 ) -> DataFrame:
@@ -653,6 +730,25 @@ def ingest_source_clicks(
     )
 
 
+def ingest_enriched_clicks(
+    spark: SparkSession, root: str, out: str | None = None, source_path: str | None = None, source_format: str = "parquet"
+) -> DataFrame:
+    """Append the enriched click log to the raw click table, with the ad ids and identity fields that it supplies.
+
+    ``source_path`` may point at text (CSV) files with a header, whose columns are
+    found by name; referrer and user agent are kept where the log has them.
+    """
+    ctx = JobContext(spark, root, out)
+    found = spark.read.format(source_format).option("header", True).load(source_path or f"{root}/enriched_clicks.parquet")
+    known = conform_types(found, schema_of("enriched_clicks"))
+    supplied = [c for c in ("referrer_url", "user_agent") if c in found.columns]
+    source = conform_types(found, StructType([*known.schema.fields, *[StructField(c, StringType()) for c in supplied]]))
+    load_number = next_load_number(ctx)
+    rows = identity.ingest_clicks(source, load_number)
+    ctx.store.append(rows.withColumn("load_number", F.lit(load_number)), "raw", "clicks_loaded", partition_by=["load_number"])
+    return spark.read.schema(rows.schema).parquet(f"{ctx.store.path('raw', 'clicks_loaded')}/load_number={load_number}")
+
+
 # Stream loads are numbered from here, apart from batch loads of the same table.
 STREAM_LOAD_BASE = 1 << 22
 
@@ -693,6 +789,12 @@ def fraud_training_set(spark: SparkSession, root: str) -> DataFrame:
     return training_rows(JobContext(spark, root))
 
 
+def performance_density_clusters(spark: SparkSession, root: str, eps: float = 0.5, min_points: int = 5) -> DataFrame:
+    """Group ad-days of similar performance by density; those in no group are fraud candidates without labels."""
+    rows = training_rows(JobContext(spark, root))
+    return density.density_clusters(rows, ["ad_id", "as_of_date"], datasets.NUMERIC_FEATURES, eps, min_points)
+
+
 def heuristic_fraud_label(spark: SparkSession, root: str) -> DataFrame:
     """Fallback label without a fraud column: busy ad-days without conversions."""
     return datasets.heuristic_label(training_rows(JobContext(spark, root)))

@@ -27,7 +27,7 @@ def test_single_edge_is_one_community(spark, out_dir):
 
 def test_search_goes_on_after_an_unrecorded_write(spark, out_dir):
     edges = spark.createDataFrame([("a", "b")], "src string, dst string")
-    graph._State(spark, f"{out_dir}/search").put(graph._symmetric(edges), "base_adj")
+    graph._State(spark, f"{out_dir}/search").put(graph._symmetric(edges))
     assert graph.louvain(spark, edges, state_folder=f"{out_dir}/search")[0].count() == 2
 
 
