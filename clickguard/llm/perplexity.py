@@ -5,7 +5,7 @@ marks and the characters of scripts without spaces are words too.  The bits of a
 text are a sum over its words and pairs: each word adds what it costs after any
 other word, and each pair that trusted text contains adds the difference to what
 it costs itself.  So texts are scored by one join with a table of these gains,
-which may grow with the corpus like the texts.
+which may grow with the corpus like the texts: it is always joined by a shuffle.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from clickguard.llm.words import find_words, small_batches, text_bytes
 
 QUANTILE = 0.99
 HELD_BACK = 5
-# Keys beside the hashes of words and pairs: the edge of a text, and its number of words.
-EDGE, SIZE = 0x2545F4914F6CDD1D, 1
+# The word before and after every text.
+EDGE = 0x2545F4914F6CDD1D
 
 
 def text_pairs(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -73,10 +73,10 @@ def with_discounts(table: DataFrame) -> DataFrame:
     return table.withColumn("cut", F.element_at(F.array(*[F.lit(c) for c in cuts]), F.least("count", F.lit(3)).cast("int")))
 
 
-def gains(pairs: DataFrame) -> DataFrame:
-    """(key, gain): bits to add for each word and pair of a text, and for its size.
+def gains(pairs: DataFrame) -> tuple[DataFrame, float, float]:
+    """(key, gain), the bits to add for each word and pair of a text, then those of any word and of a text's edge.
 
-    ``SIZE`` has the bits of an unknown word, so that keys without a gain add nothing.
+    The latter two belong to every text, so they are numbers instead of rows.
     """
     pairs = with_discounts(pairs)
     after = with_discounts(stored(pairs.groupBy(F.col("following").alias("word")).agg(F.count("*").alias("count"))))
@@ -85,36 +85,41 @@ def gains(pairs: DataFrame) -> DataFrame:
     before = pairs.groupBy("word").agg(F.sum("count").alias("total"), F.sum("cut").alias("spared"))
     chance = (F.col("count") - F.col("cut")) / F.lit(float(total or 1)) + F.lit(rare)
     # Every word has a word or an edge on both sides, so both tables have it.
-    words = stored(after.select("word", chance.alias("chance")).join(before, "word"))
-    spread = F.col("spared") / F.col("total")
-    ends = words.select(F.col("word").alias("following"), "chance")
-    seen = pairs.join(words.drop("chance"), "word").join(ends, "following")
+    words = stored(after.select("word", chance.alias("chance")).join(before.hint("merge"), "word"))
+    gain = F.log2(F.lit(rare) * F.col("total") / (F.col("spared") * F.col("chance")))
+    edge = words.where(F.col("word") == EDGE).select(gain).first()
+    ends = words.select(F.col("word").alias("following"), "chance").hint("merge")
+    seen = pairs.join(words.drop("chance").hint("merge"), "word").join(ends, "following")
     better = 1 + (F.col("count") - F.col("cut")) / (F.col("spared") * F.col("chance"))
-    size = pairs.sparkSession.range(1).select(F.lit(SIZE).cast("bigint").alias("key"), F.lit(-float(np.log2(rare))).alias("gain"))
-    return (
-        words.select(F.col("word").alias("key"), F.log2(F.lit(rare) / (spread * F.col("chance"))).alias("gain"))
-        .union(seen.select(pair_key(F.col("word"), F.col("following")), -F.log2(better)))
-        .union(size)
+    table = words.where(F.col("word") != EDGE).select(F.col("word").alias("key"), gain.alias("gain")).union(
+        seen.select(pair_key(F.col("word"), F.col("following")), -F.log2(better))
     )
+    return table, -float(np.log2(rare)), edge[0] if edge else 0.0
 
 
 def text_keys(texts: DataFrame) -> DataFrame:
-    """(text_key, key, n): how often each text of ``texts(text_key, text)`` has each word and pair, and its size."""
+    """(text_key, key, n, size): how often each text of ``texts(text_key, text)`` has each word and pair.
+
+    The sizes of a text's rows add up to its number of words, with one edge.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             row, word, following = text_pairs(batch.column(1))
-            filled, sizes = np.unique(row, return_counts=True)
+            sizes = np.bincount(row, minlength=batch.num_rows)
             row, key = np.concatenate([row, row]), np.concatenate([word, pair_keys(word, following)])
             order = np.lexsort((key, row))
             row, key = row[order], key[order]
             first = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (key != np.roll(key, 1)))
-            counts = np.concatenate([np.diff(first, append=len(key)), sizes])
-            key = np.concatenate([key[first].view(np.int64), np.full(len(filled), SIZE)])
-            texts = batch.column(0).take(pa.array(np.concatenate([row[first], filled])))
-            yield pa.RecordBatch.from_arrays([texts, pa.array(key), pa.array(counts, pa.int32())], ["text_key", "key", "n"])
+            counts = np.diff(first, append=len(key))
+            # The edge is a word of every text: its gain is added for all at once.
+            own = key[first] != EDGE
+            row, key, counts = row[first][own], key[first][own], counts[own]
+            size = np.where(np.diff(row, prepend=-1) != 0, sizes[row], 0)
+            columns = pa.array(key.view(np.int64)), pa.array(counts, pa.int32()), pa.array(size, pa.int32())
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), *columns], ["text_key", "key", "n", "size"])
 
-    return texts.mapInArrow(find, "text_key bigint, key bigint, n int")
+    return texts.mapInArrow(find, "text_key bigint, key bigint, n int, size int")
 
 
 def text_perplexity(
@@ -139,13 +144,15 @@ def text_perplexity(
     rows = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     # The trusted ids grow with the corpus, so they are joined by a shuffle at every size.
     learned = rows.select("id", "text").join(ids.where("trusted").hint("merge"), "id", "left_semi").select("text")
-    model = stored(gains(stored(count_pairs(learned))))
+    table, any_word, edge = gains(stored(count_pairs(learned)))
+    model = stored(table)
     # Equal texts share a key; their bits and sizes add up alike.
     keyed = rows.withColumn("text_key", F.xxhash64("text"))
-    found = text_keys(keyed.select("text_key", "text")).join(model, "key").groupBy("text_key")
-    size = F.sum(F.when(F.col("key") == SIZE, F.col("n")))
-    found = found.agg(F.pow(F.lit(2.0), F.sum(F.col("n") * F.col("gain")) / size).alias("perplexity"))
-    scored = stored(keyed.drop("text").join(found, "text_key", "left").select("id", "lang", "perplexity"))
+    found = text_keys(keyed.select("text_key", "text")).join(model.hint("merge"), "key", "left").groupBy("text_key")
+    copies = F.count(F.when(F.col("size") > 0, 1))
+    bits = F.sum("size") * F.lit(any_word) + copies * F.lit(edge) + F.coalesce(F.sum(F.col("n") * F.col("gain")), F.lit(0.0))
+    found = found.agg(F.pow(F.lit(2.0), bits / F.sum("size")).alias("perplexity"))
+    scored = stored(keyed.drop("text").join(found.hint("merge"), "text_key", "left").select("id", "lang", "perplexity"))
     limits = scored.join(ids.where("not trusted"), "id").groupBy(F.col("lang").alias("_lang")).agg(F.percentile_approx("perplexity", quantile, 10_000).alias("limit"))
     keep = F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True)).alias("keep")
     return scored.join(limits, F.col("lang").eqNullSafe(F.col("_lang")), "left").select("id", "lang", "perplexity", "limit", keep)

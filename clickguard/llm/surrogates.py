@@ -155,11 +155,12 @@ def surrogate(key: bytes, kind: str, text: str) -> str:
         parts = [int(p) for p in text.split(".")]
         return ".".join(map(str, permuted(key, kind, parts, [256] * 4))) if max(parts) < 256 else same_format(key, kind, text)
     if kind == "card":
+        # The last digit keeps its distance from the valid one, so one mapping serves all numbers.
         digits = re.sub(r"\D", "", text)
-        if digits[-1] == check_digit(digits[:-1]):
-            body = same_format(key, "valid card", digits[:-1])
-            new = iter(body + check_digit(body))
-            return re.sub(r"\d", lambda _: next(new), text)
+        body = same_format(key, "card", digits[:-1])
+        last = int(check_digit(body)) + int(digits[-1]) - int(check_digit(digits[:-1]))
+        new = iter(body + str(last % 10))
+        return re.sub(r"\d", lambda _: next(new), text)
     if kind == "access_key":
         return text[:4] + same_format(key, kind, text[4:])
     if kind == "secret" and not set(text.lower()) - set(_HEX):

@@ -23,7 +23,7 @@ from clickguard.session import checkpoint_dir
 
 SEGMENT_CHARS = 1 << 16
 CHUNK_BYTES = 1 << 13
-FILE_RECORDS = 20_000
+FILE_RECORDS = 1_000  # 64 MB of text at most, which one task unpacks at once
 BREAK = "\r\n"
 RECORD_END = BREAK * 2
 

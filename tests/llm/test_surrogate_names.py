@@ -35,3 +35,13 @@ def test_numbers_keep_their_digits_but_not_their_value(zero):
         text, found = surrogates.replaced(KEY, f"call {number.translate(digits)} now")
         plain = surrogates.replaced(KEY, f"call {number} now")[0]
         assert len(found) == 1 and text == plain.translate(digits) and number not in plain
+
+
+def test_card_numbers_keep_apart_and_keep_their_validity():
+    """Made-up numbers: half of them have a valid last digit."""
+    numbers = [f"{4_000_000_000_000_000 + k * 7_919}" for k in range(4000)]
+    numbers += ["4000000000000002", "3173516101830496"]
+    new = [surrogates.surrogate(b"k" * 16, "card", n) for n in numbers]
+    assert len(set(new)) == len(set(numbers))
+    for old, made in zip(numbers, new):
+        assert (surrogates.check_digit(old[:-1]) == old[-1]) == (surrogates.check_digit(made[:-1]) == made[-1])
