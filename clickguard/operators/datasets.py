@@ -181,14 +181,16 @@ def class_weights(rows: DataFrame) -> DataFrame:
 DAY_CLICK_FEATURES = ["uniq_ips_day", "burst_max_day", "night_share_day"]
 
 
-def with_day_clicks(rows: DataFrame, stats: DataFrame) -> DataFrame:
+def with_day_clicks(rows: DataFrame, stats: DataFrame, clicks: DataFrame) -> DataFrame:
     """Add to each ad-day its distinct IPs, largest five-minute burst and share of clicks before 06:00 UTC.
 
-    ``stats`` are the daily click statistics per (ad, IP).
+    ``stats`` are the daily click statistics per (ad, IP); the share is that of all
+    raw ``clicks``, also those without an IP.
     """
     days = stats.groupBy("ad_id", "as_of_date").agg(
-        F.count("*").cast("double").alias("uniq_ips_day"),
-        F.max("burst_max_5min").cast("double").alias("burst_max_day"),
-        (F.sum("_night") / F.sum("clicks_day")).alias("night_share_day"),
+        F.count("*").cast("double").alias("uniq_ips_day"), F.max("burst_max_5min").cast("double").alias("burst_max_day")
     )
-    return rows.join(days, ["ad_id", "as_of_date"], "left").fillna(0.0, subset=DAY_CLICK_FEATURES)
+    timed = clicks.where("ad_id is not null and click_time is not null").groupBy("ad_id", F.to_date("click_time").alias("as_of_date"))
+    nights = timed.agg((F.count_if(F.hour("click_time") < 6) / F.count("*")).alias("night_share_day"))
+    keys = ["ad_id", "as_of_date"]
+    return rows.join(days, keys, "left").join(nights, keys, "left").fillna(0.0, subset=DAY_CLICK_FEATURES)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from clickguard.session import ts_lit
+from clickguard.sources.scratch import stored
 
 # The time column that dates each raw table.
 TIME_COLUMNS = {
@@ -107,12 +108,11 @@ def split_by_keys(
         # a key need no count and are spread by their own number.
         spread = df.withColumn("_spread", F.when(null_key, F.monotonically_increasing_id()))
         dup = F.count("*").over(Window.partitionBy(*key, "_spread")) > 1
-        return spread.withColumn(
-            "reason", F.when(null_key, "null_key").when(dup, "duplicate_key")
-        ).drop("_spread")
+        return spread.withColumn("reason", F.when(null_key, "null_key").when(dup, "duplicate_key")).drop("_spread")
 
     kept, rejected = {}, {}
-    ads = classify(tables["ads"], keys["ads"])
+    # Stored, so that kept and rejected rows come from one classification.
+    ads = stored(classify(tables["ads"], keys["ads"]))
     ads_kept = ads.filter(F.col("reason").isNull()).drop("reason").withColumn(
         "created_at", F.coalesce("created_at", ts_lit(as_of))
     )
@@ -130,6 +130,7 @@ def split_by_keys(
                 F.col("ad_id").isNotNull() & F.col("_known").isNull(), "orphan_ad_id"
             ),
         ).drop("_known").select(*df.columns, "reason")
+        c = stored(c)
         kept[name] = c.filter(F.col("reason").isNull()).drop("reason")
         rejected[name] = c.filter(F.col("reason").isNotNull())
     return kept, rejected

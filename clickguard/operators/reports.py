@@ -54,8 +54,8 @@ def campaign_bounce_rate(ads: DataFrame, perf: DataFrame) -> DataFrame:
     """100 x the plain mean bounce rate of a campaign's reports, 2 places."""
     per_ad = perf.groupBy("ad_id").agg(F.sum("bounce_rate").alias("_s"), F.count("bounce_rate").alias("_k"))
     g = _campaign_perf(ads, per_ad).groupBy("campaign_name").agg(F.sum("_s").alias("_s"), F.sum("_k").alias("_k"))
-    mean = F.try_divide(F.col("_s").cast("decimal(30,4)") * F.lit(100), F.col("_k").cast("decimal(30,0)"))
-    return g.select("campaign_name", F.round(mean, 2).cast("double").alias("avg_bounce_rate_pct"))
+    # Rates have four places: both sides are whole numbers, and the result is rounded once.
+    return g.select("campaign_name", ratio_decimal(F.col("_s") * 10_000, F.col("_k") * 100, 2).alias("avg_bounce_rate_pct"))
 
 
 def top_click_ips(clicks: DataFrame, n: int = 10) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from clickguard.functions.fuzzy import category_distribution
 from clickguard.functions.columns import is_valid_ipv4
 from clickguard.operators import (
-    alarms, attribution, cleaning, datasets, density, features, graph, identity, ip_graph, metrics, quality, reach, reports, reputation,
-    rings, rules, signals,
+    alarms, attribution, cleaning, components, datasets, density, features, graph, identity, ip_graph, linkage, metrics, quality, reach,
+    reports, reputation, rings, rules, signals,
 )
 from clickguard.plans.context import JobContext
 from clickguard.session import DEFAULT_AS_OF, as_timestamp, ts_lit
@@ -644,6 +644,24 @@ def spread_ring_risk(
     return ctx.store.replace(rings.spread_risk(edges, known, folder, restart), "graph", "ring_risk")
 
 
+def link_user_identities(spark: SparkSession, root: str, threshold: float = 0.9, out: str | None = None) -> DataFrame:
+    """Pairs of accounts behind which one person or script stands, although no single identifier proves it.
+
+    The learned weight of every field and level is stored, and a table of persons:
+    users joined through the pairs.
+    """
+    ctx = JobContext(spark, root, out)
+    enriched = ctx.table("enriched_clicks")
+    compared = ctx.store.replace(linkage.compared_users(enriched), "graph", "compared_users")
+    weights = linkage.learned_weights(compared, enriched.agg(F.count_distinct("user_id")).first()[0])
+    ctx.store.replace(spark.createDataFrame(weights, linkage.WEIGHTS_SCHEMA), "graph", "identity_weights")
+    matches = compared.select("user_a", "user_b", linkage.match_probability(weights).alias("match_probability"))
+    found = ctx.store.replace(matches.where(F.col("match_probability") >= threshold), "graph", "identity_links")
+    persons = components.connected_components(found.select(F.col("user_a").alias("a"), F.col("user_b").alias("b")))
+    ctx.store.replace(persons.toDF("user_id", "person"), "graph", "persons")
+    return found
+
+
 def shared_identifier_hubs(
     spark: SparkSession, root: str, min_users_per_ip: int = 20, min_users_per_fingerprint: int = 10, min_devices_per_email: int = 3
 ) -> DataFrame:

@@ -10,8 +10,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from clickguard.operators import density, graph, ip_graph, rings
+from clickguard.operators import density, graph, ip_graph, linkage, rings
 from clickguard.operators.components import connected_components
+from clickguard.plans import jobs
+from clickguard.plans.context import JobContext
+from clickguard.sources.tables import read_table
 
 
 def random_edges(rng: random.Random, ips: int, ads: int, n: int) -> set[tuple[str, str]]:
@@ -154,3 +157,27 @@ def test_ring_risk_equals_a_long_walk(spark, out_dir):
         assert {r.node: r.lift for r in found} == pytest.approx({v: risk[v] * sum(total.values()) / total[v] for v in total}, abs=1e-6)
     nobody = rings.spread_risk(rows, nodes.limit(0), f"{out_dir}/none").collect()
     assert {(r.is_known, r.risk, r.lift) for r in nobody} == {(False, 0.0, 0.0)}
+
+
+def test_linked_users_are_those_of_the_rings(spark, sf_mid, out_dir):
+    """The ring labels, which the job must not see, confirm most of its pairs."""
+    found = jobs.link_user_identities(spark, sf_mid, out=out_dir)
+    links = {(r.user_a, r.user_b) for r in found.collect()}
+    rings_of = read_table(spark, sf_mid, "enriched_clicks").where("fraud_cluster_id > 0").select("fraud_cluster_id", "user_id").distinct().collect()
+    groups = defaultdict(set)
+    for r in rings_of:
+        groups[r.fraud_cluster_id].add(r.user_id)
+    ring_pairs = {(a, b) for users in groups.values() for a in users for b in users if a < b}
+    assert len(links & ring_pairs) >= 0.8 * max(len(links), len(ring_pairs)) > 0
+    store = JobContext(spark, sf_mid, out_dir).store
+    persons = {r.user_id: r.person for r in store.read("graph", "persons").collect()}
+    assert all(persons[a] == persons[b] for a, b in links) and len(persons) == len({u for pair in links for u in pair})
+    weights = {(r.field, r.level): r.same / r.different for r in store.read("graph", "identity_weights").collect()}
+    assert max(w for (field, level), w in weights.items() if field == "ip" and level > 0) < max(w for (field, _), w in weights.items() if field == "fingerprint")
+
+
+def test_users_without_a_shared_identifier_are_not_compared(spark):
+    rows = [("a", "x@b.test", "f1", 1, "de"), ("b", "x+1@b.test", "f2", 2, " DE"), ("c", "z@b.test", None, 3, "DE"), ("d", None, None, None, None), (None, "x@b.test", "f1", 1, "DE")]
+    log = spark.createDataFrame(rows, "user_id string, email string, device_fingerprint string, ip long, country string")
+    assert [tuple(r) for r in linkage.compared_users(log).collect()] == [("a", "b", 1, 0, 0, 1)]
+    assert linkage.learned_weights(linkage.compared_users(log.limit(0)), 0) == []

@@ -23,7 +23,7 @@ def test_boosted_model_ranks_the_last_days_and_reloads(spark, sf_mid, out_dir):
     assert {r["feature"] for r in record["importance"]} >= set(datasets.DAY_CLICK_FEATURES)
 
     ctx = JobContext(spark, sf_mid)
-    rows = datasets.with_day_clicks(jobs.training_rows(ctx), signals.daily_click_stats(ctx.table("raw_clicks")))
+    rows = datasets.with_day_clicks(jobs.training_rows(ctx), signals.daily_click_stats(ctx.table("raw_clicks")), ctx.table("raw_clicks"))
     rows = rows.where("as_of_date between date'2026-03-25' and date'2026-03-31'")
     again = models.positive_probability(PipelineModel.load(f"{folder}/model"), rows).collect()
     assert len(again) == len(found)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import glob
 
+from pyspark.sql import functions as F
+
+from clickguard.operators import reports
 from clickguard.plans import jobs
 from compare import compare
 
@@ -30,3 +33,11 @@ def test_seeding_happens_only_once(spark, sf_small, out_dir):
     first = jobs.ingest_source_clicks(spark, sf_small, out=out_dir, only_if_empty=True).count()
     again = jobs.ingest_source_clicks(spark, sf_small, out=out_dir, only_if_empty=True).count()
     assert first > 0 and again == 0
+
+
+def test_mean_bounce_rate_rounds_once(spark):
+    """0.004999995 percent is nearer to 0.00 than to 0.01."""
+    ads = spark.createDataFrame([("A", "c")], "ad_id string, campaign_name string")
+    rate = F.when(F.col("id") < 500_000, 0.0001).otherwise(0.0).cast("decimal(5,4)")
+    (row,) = reports.campaign_bounce_rate(ads, spark.range(1_000_001).select(F.lit("A").alias("ad_id"), rate.alias("bounce_rate"))).collect()
+    assert row.avg_bounce_rate_pct == 0.0
