@@ -5,12 +5,14 @@ from __future__ import annotations
 import glob
 import json
 
+import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from clickguard.operators import datasets, metrics, models, signals
 from clickguard.plans import jobs, learning
 from clickguard.plans.context import JobContext
+from clickguard.sources.tables import read_table
 
 
 def test_boosted_model_ranks_the_last_days_and_reloads(spark, sf_mid, out_dir):
@@ -48,3 +50,32 @@ def test_top_anomalies_are_the_highest_scores(spark, sf_small, out_dir):
     every = [r.anomaly_score for r in learning.performance_anomalies(spark, sf_small, trees=20, out=out_dir).collect()]
     top = [r.anomaly_score for r in learning.top_anomalies(spark, sf_small, n=5, trees=20).collect()]
     assert top == sorted(every, reverse=True)[:5]
+
+
+def test_download_model_finds_the_channel_that_decides(spark, out_dir):
+    """Made-up clicks: only channels below 10 lead to downloads, nine times in ten."""
+    hour = F.expr("timestamp'2026-03-10 00:00:00' + make_interval(0, 0, 0, 0, cast(id % 500 as int))")
+    draw = F.pmod(F.xxhash64("id"), F.lit(100))
+    channel = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(100)).cast("int")
+    codes = [F.pmod(F.xxhash64("id", F.lit(c)), F.lit(40)).cast("int").alias(c) for c in ("app", "device", "os")]
+    clicks = spark.range(20_000).select(
+        F.pmod(F.xxhash64("id", F.lit(2)), F.lit(3000)).alias("ip"), *codes, channel.alias("channel"), F.date_format(hour, "yyyy-MM-dd HH:mm:ss").alias("click_time"),
+        F.lit(None).cast("string").alias("attributed_time"), ((channel < 10) & (draw < 90)).cast("int").alias("is_attributed"),
+    )
+    clicks.unionByName(clicks.limit(50)).write.parquet(f"{out_dir}/source_clicks.parquet")
+    found = learning.train_download_model(spark, out_dir, out=f"{out_dir}/out")
+    rows = found.select(F.col("pred_proba").alias("score"), F.col("downloaded").alias("label"))
+    assert metrics.roc_auc(rows).first()[0] > 0.9
+    assert found.agg(F.avg("pred_proba")).first()[0] == pytest.approx(0.09, rel=0.25)
+    (folder,) = glob.glob(f"{out_dir}/out/*/models/downloads/v000001")
+    record = json.loads(open(f"{folder}/metrics.json").read())
+    assert max(record["importance"], key=record["importance"].get) == "channel"
+    assert record["validation"]["rows"] == found.count()
+    again = learning.load_download_scorer(spark, folder)(found.drop("pred_proba"))
+    assert again.select(F.round("pred_proba", 9)).exceptAll(found.select(F.round("pred_proba", 9))).isEmpty()
+
+
+def test_download_model_of_one_class(spark, sf_small, out_dir):
+    read_table(spark, sf_small, "source_clicks").withColumn("is_attributed", F.lit(0)).write.parquet(f"{out_dir}/source_clicks.parquet")
+    found = learning.train_download_model(spark, out_dir, out=f"{out_dir}/out")
+    assert found.count() > 0 and {r[0] for r in found.select("pred_proba").distinct().collect()} == {0.0}
