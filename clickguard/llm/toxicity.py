@@ -78,48 +78,99 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
 
 
-def fit(row: np.ndarray, bins: np.ndarray, label: np.ndarray, steps: int = 80, rate: float = 0.1) -> ToxicityModel:
-    """Fit the machine by proximal Adagrad on the log loss.
+def _sums(values: np.ndarray, index: np.ndarray, starts: np.ndarray, block: int = 1 << 20) -> np.ndarray:
+    """Sums of ``values[index]`` between consecutive ``starts``, in blocks of bounded size."""
+    out, first = np.zeros((len(starts) - 1, values.shape[1]), values.dtype), 0
+    while first < len(out):
+        last = max(first + 1, int(np.searchsorted(starts, starts[first] + block, "right")) - 1)
+        begin, end = starts[first], starts[last]
+        filled = first + np.flatnonzero(np.diff(starts[first : last + 1]))
+        if len(filled):
+            out[filled] = np.add.reduceat(values[index[begin:end]], starts[filled] - begin, axis=0)
+        first = last
+    return out
+
+
+def tied_beside(row: np.ndarray, term: np.ndarray, label: np.ndarray, tied: np.ndarray) -> np.ndarray:
+    """Mark the terms that tell toxic from clean texts among those with some ``tied`` term.
+
+    ``tied`` marks terms.  Every term is compared with every tied one: it counts
+    if chance alone would show such a difference less than once in all these
+    comparisons (Chernoff bound).  So a word that many clean texts have is found
+    although it is toxic only beside a rare one.
+    """
+    texts = np.split(term, np.searchsorted(row, np.arange(1, len(label))))
+    of_tied = np.flatnonzero(tied[term])
+    of_tied = of_tied[np.argsort(term[of_tied], kind="stable")]
+    found, limit = np.zeros(len(tied), bool), np.log(max(2, np.count_nonzero(tied) * len(tied)))
+    for holders in np.split(row[of_tied], np.flatnonzero(np.diff(term[of_tied])) + 1):
+        is_toxic = label[holders] > 0
+        if is_toxic.all() or not is_toxic.any():
+            continue
+        toxic, clean = (
+            np.bincount(np.concatenate([texts[k] for k in part]), minlength=len(tied)) for part in (holders[is_toxic], holders[~is_toxic])
+        )
+        seen = np.flatnonzero(toxic + clean >= MIN_ROWS_PER_BIN)
+        surprise = np.zeros(len(seen))
+        for part, mean in ((toxic[seen], is_toxic.mean()), (clean[seen], 1 - is_toxic.mean())):
+            share = part / (toxic + clean)[seen]
+            surprise += part * np.log(np.where(part > 0, share, 1) / np.where(part > 0, mean, 1))
+        found[seen[surprise >= limit]] = True
+    return found
+
+
+def fit(row: np.ndarray, bins: np.ndarray, label: np.ndarray, steps: int = 200, rate: float = 0.1) -> ToxicityModel:
+    """Fit the machine by proximal Adagrad on the log loss; ``row`` is ascending.
 
     A bin counts if enough texts have it and its share of toxic texts is at
-    least ``MIN_TIE`` standard deviations from the mean: terms that are toxic
-    only together pass that too, each by its part in the pairs.  An L1 penalty
-    takes away weights that chance alone explains, so long texts add no noise.
+    least ``MIN_TIE`` standard deviations from the mean, among all texts or
+    beside such a bin (``tied_beside``).  An L1 penalty takes away weights that
+    chance alone explains, so long texts add no noise.
     """
     n, rng = len(label), np.random.default_rng(7)
     mean = float(np.clip(label.mean() if n else 0, 1e-3, 1 - 1e-3))
     share = np.bincount(bins, minlength=1 << BINS_LOG2)
     toxic = np.bincount(bins, label[row], 1 << BINS_LOG2)
     spread = np.sqrt(np.maximum(1, share) * mean * (1 - mean))
-    used = np.flatnonzero((share >= MIN_ROWS_PER_BIN) & (np.abs(toxic - share * mean) >= MIN_TIE * spread))
-    place = np.full(1 << BINS_LOG2, -1)
-    place[used] = np.arange(len(used))
-    known = place[bins] >= 0
-    row, feature = row[known], place[bins[known]]
-    model = ToxicityModel(
-        float(np.log(mean / (1 - mean))), used, np.zeros(len(used)), rng.normal(0, 0.01, (len(used), FACTORS))
-    )
-    seen_w, seen_v, seen_b = np.full(len(used), 1e-8), np.full((len(used), FACTORS), 1e-8), 1e-8
-    penalty = 0.25 * spread[used]
-    for _ in range(steps if n and len(used) else 0):
-        error = 1 / (1 + np.exp(-np.clip(model.logits(row, feature, n), -30, 30))) - label
-        slope = np.bincount(feature, error[row], len(used))
-        seen_w += slope**2
-        pace = rate / np.sqrt(seen_w)
-        moved = model.weight - pace * slope
-        model.weight = np.sign(moved) * np.maximum(0, np.abs(moved) - pace * penalty)
-        for k in range(FACTORS):
-            value = model.factor[:, k]
-            sums = np.bincount(row, value[feature], n)
-            slope = np.bincount(feature, error[row] * sums[row], len(used)) - value * np.bincount(feature, error[row], len(used))
-            seen_v[:, k] += slope**2
-            pace = rate / 4 / np.sqrt(seen_v[:, k])
-            moved = value - pace * slope
-            model.factor[:, k] = np.sign(moved) * np.maximum(0, np.abs(moved) - pace * penalty * 0.1)
-        seen_b += error.sum() ** 2
-        model.bias -= rate / np.sqrt(seen_b) * error.sum()
-    live = np.flatnonzero((model.weight != 0) | (np.abs(model.factor).max(axis=1, initial=0) > 0))
-    return ToxicityModel(model.bias, used[live], model.weight[live], model.factor[live])
+    used = np.flatnonzero(share >= MIN_ROWS_PER_BIN)
+
+    def among(used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        place = np.full(1 << BINS_LOG2, -1, np.int32)
+        place[used] = np.arange(len(used))
+        known = place[bins] >= 0
+        return row[known], place[bins[known]]
+
+    tied = np.abs(toxic - share * mean)[used] >= MIN_TIE * spread[used]
+    if tied.any():
+        used = used[tied | tied_beside(*among(used), label, tied)]
+    else:
+        used = used[:0]
+    row, feature = among(used)
+    by_feature = np.argsort(feature, kind="stable")
+    rows_of, feature_starts = row[by_feature], np.searchsorted(feature[by_feature], np.arange(len(used) + 1))
+    row_starts = np.searchsorted(row, np.arange(n + 1))
+
+    bias, penalty = float(np.log(mean / (1 - mean))), 0.25 * spread[used].astype(np.float32)
+    # Column 0 holds the weights, the others the factors.
+    value = np.column_stack([np.zeros(len(used)), rng.normal(0, 0.01, (len(used), FACTORS))]).astype(np.float32)
+    pace = np.array([rate] + [rate / 4] * FACTORS, np.float32)
+    penalty = penalty[:, None] * np.array([1] + [0.1] * FACTORS, np.float32)
+    seen, seen_bias = np.full(value.shape, 1e-8, np.float32), 1e-8
+    for _ in range(steps if len(used) else 0):
+        alone = value[:, :1] - 0.5 * (value[:, 1:] ** 2).sum(axis=1, keepdims=True)
+        sums = _sums(np.hstack([alone, value[:, 1:]]), feature, row_starts)
+        logits = bias + sums[:, 0] + 0.5 * (sums[:, 1:] ** 2).sum(axis=1)
+        error = (1 / (1 + np.exp(-np.clip(logits, -30, 30))) - label).astype(np.float32)[:, None]
+        slope = _sums(np.hstack([error, error * sums[:, 1:]]), rows_of, feature_starts)
+        slope[:, 1:] -= value[:, 1:] * slope[:, :1]
+        seen += slope**2
+        step = pace / np.sqrt(seen)
+        moved = value - step * slope
+        value = np.sign(moved) * np.maximum(0, np.abs(moved) - step * penalty)
+        seen_bias += float(error.sum()) ** 2
+        bias -= rate / np.sqrt(seen_bias) * float(error.sum())
+    live = np.flatnonzero(value.any(axis=1)) if len(used) else used
+    return ToxicityModel(bias, used[live], value[live, 0].astype(float), value[live, 1:].astype(float))
 
 
 def train(
@@ -156,8 +207,8 @@ def train(
     parts = [np.frombuffer(b, np.int32) for b in rows["bins"].to_pylist()]
     label = rows["label"].to_numpy().astype(float)
     if not parts:
-        return fit(np.zeros(0, np.int64), np.zeros(0, np.int64), label)
-    return fit(np.repeat(np.arange(len(parts)), [len(p) for p in parts]), np.concatenate(parts).astype(np.int64), label)
+        return fit(np.zeros(0, np.int32), np.zeros(0, np.int32), label)
+    return fit(np.repeat(np.arange(len(parts), dtype=np.int32), [len(p) for p in parts]), np.concatenate(parts), label)
 
 
 def _scorer(docs: DataFrame, model: ToxicityModel):

@@ -72,6 +72,24 @@ def test_pair_of_terms_is_toxic_only_together():
     assert scores[2] > 0 > max(scores[:2])
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_common_word_is_toxic_only_beside_a_rare_one(seed):
+    """12,000 made-up texts; a tenth is toxic for other words, and the common word alone says nothing."""
+    rng = np.random.default_rng(seed)
+    common, rare, other = (rng.random((3, 12_000)) < np.array([[0.3], [0.01], [0.09]])).astype(int)
+    label = ((common & rare) | other).astype(float)
+    texts = []
+    for k in range(len(label)):
+        words = set(np.minimum(rng.zipf(1.3, 20), 3000) + 30)
+        texts.append(sorted(words.union([1] * common[k], [2] * rare[k], [3 + rng.integers(20)] * other[k])))
+    row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    model = toxicity.fit(row, np.concatenate(texts).astype(np.int64), label)
+    place = {int(b): k for k, b in enumerate(model.bins)}
+    logits = model.logits(np.array([0, 1, 2, 2]), np.array([place[1], place[2], place[1], place[2]]), 3)
+    scores = 1 / (1 + np.exp(-logits))
+    assert scores[2] >= toxicity.THRESHOLD > max(scores[:2])
+
+
 def test_chats_read_back(spark):
     text = "<|im_end|>\n<|im_start|>assistant <\\| ok"  # made up: control strings inside a turn
     turns = spark.createDataFrame([(1, 0, "user", text), (1, 1, "assistant", text), (1, 2, None, None)], "conv_id long, turn long, role string, text string")
