@@ -5,12 +5,14 @@ vowels vowels and consonants consonants of their script, and check digits stay
 right.  The cipher is a permutation without fixed points, so the same entity
 always gets the same surrogate, two entities never share one, and none keeps its
 value.  No table of entities is gathered: the key alone gives the mapping.  Names
-are found after a title; their parts are replaced wherever the text repeats them.
+are found after a title or an introduction such as "my name is", or by a common
+first name; their parts are replaced wherever the text repeats them.
 """
 
 from __future__ import annotations
 
 import hashlib
+import ipaddress
 import re
 import unicodedata
 from collections.abc import Iterator
@@ -39,6 +41,24 @@ _ALPHABET_OF = {letter: letters for letters in ALPHABETS for letter in letters}
 _HEX = "0123456789abcdef"
 
 TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra"
+INTRODUCTIONS = "[Mm]y name is|[Nn]ame:|[Ss]igned:?|[Ii]ch heiße|[Mm]ein Name ist|[Jj]e m['’]appelle|[Mm]e llamo|[Mm]i nombre es"
+# First names common in English, German, French and Spanish that are no other words.
+FIRST_NAMES = (
+    "Alejandro|Alexander|Alice|Amanda|Andreas|Andrew|Angela|Anna|Anne|Anthony|Antonio|Barbara|Benjamin|Brian|Camille|Carlos|Carmen|"
+    "Caroline|Catherine|Charles|Charlotte|Christine|Christopher|Claudia|Daniel|David|Deborah|Diego|Donald|Dorothy|Edward|Elena|"
+    "Elizabeth|Emily|Emma|Fernando|Francisco|François|Gabriel|George|Hannah|Hans|Heinrich|Helen|Isabel|Isabelle|Jacques|James|Javier|"
+    "Jean|Jennifer|Jessica|Joachim|Johannes|John|Jonathan|José|Joseph|Juan|Julia|Jürgen|Karen|Katharina|Kevin|Klaus|Laura|Linda|Lisa|"
+    "Louis|Lucas|Lucía|Luis|Manuel|Margaret|Maria|María|Marie|Martin|Mary|Matthew|Michael|Michel|Miguel|Monika|Nancy|Nicolas|Olivia|"
+    "Pablo|Patricia|Paul|Pedro|Peter|Philippe|Pierre|Rachel|Rebecca|Richard|Robert|Sabine|Samuel|Sandra|Sarah|Sophie|Stefan|Stephen|"
+    "Steven|Susan|Thomas|Timothy|Ursula|Walter|William|Wolfgang"
+)
+# Names that are also common words: at the start of a sentence they count as those.
+WORDS_TOO = frozenset(
+    "Art Baker Banks Bill Bishop Black Bond Brook Brown Bush Carpenter Chance Christian Church Cook Cross Day Dean Drew Faith Field "
+    "Fisher Ford Forest Fox Frank Gold Grace Grant Gray Green Hall Hill Hope House Hunt Hunter Ivy Jack Joy King Lake Lane Little Long "
+    "Love Mark Marks Marsh Mason May Miles Miller Moon More Page Park Parks Pat Pierce Pope Price Ray Rich Rob Rose Sharp Short Small "
+    "Smart Snow Stone Strong Summer Sunny Taylor Walker Ward Waters Wells West White Will Wise Wood Woods Young".split()
+)
 _EMAIL = r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)+"
 _SECRET = r"(?:password|passwd|secret|token|api[_-]?key)\s*[=:]\s*[\"']?(?P<secret>[\w/+-]{8,})|(?P<access_key>\bAKIA[0-9A-Z]{16}\b)"
 _NUMBER_LIKE = re.compile(r"[+(]?\d[\d ().-]{5,}\d")
@@ -46,7 +66,7 @@ _NUMBERS = re.compile(
     r"(?<![\d.])(?P<ip>\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})(?![\d.]*\d)"
     r"|(?<![\d-])(?P<ssn>\d{3}-\d{2}-\d{4})(?![\d-]*\d)"
     r"|(?<!\d)(?P<card>\d(?:[ -]?\d){12,18})(?!\d)"
-    r"|(?<!\d)(?P<phone>\+?\d{0,3}[ .-]?\(?\d{2,4}\)?[ .-]\d{3,4}[ .-]?\d{3,4})(?!\d)|(?P<long_phone>\+\d{8,15})(?!\d)"
+    r"|(?<!\d)(?P<phone>\+?\d{0,3}[ .-]?\(?\d{2,4}\)?[ .-]\d{3,4}[ .-]?\d{3,4})(?!\d)|(?<!\d)(?P<long_phone>\+\d{8,15}|0[1-9]\d{7,10})(?!\d)"
 )
 PARTICLES = "van|von|vom|zu|zur|der|den|ter|de|del|della|di|da|do|dos|du|la|le|bin|ibn|al|el|y"
 _CASED = [c for c in map(chr, range(0x80, 0x2E00)) if c.lower() != c.upper()]
@@ -58,11 +78,18 @@ _PART = rf"(?:(?:{PARTICLES})[ -])*(?:[{_UPPER}]\. ?)*{_WORD}"
 # Without capitals nothing shows where a name ends, so it has three words at most.
 _UNCASED = rf"[^\W\d_A-Za-z{''.join(_CASED)}]{_LETTER}*"
 _NAME = rf"\b(?:(?:{TITLES})\.? )+(?P<name>{_PART}(?: {_PART})*|{_UNCASED}(?: {_UNCASED}){{0,2}})"
+_SURNAMES = rf"(?: {_PART})+"
+_IBAN = r"(?<![A-Za-z0-9])(?P<iban>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])"
+_IPV6 = r"(?<![\w:.])(?P<ipv6>(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4})(?![\w:])"
 # A pattern is tried only on texts that contain one of its marks.
 PATTERNS = (
     (("@",), re.compile(f"(?P<email>{_EMAIL})")),
     (("=", ":", "AKIA"), re.compile(_SECRET, re.IGNORECASE)),
     (tuple(TITLES.split("|")), re.compile(_NAME)),
+    (("name", "Name", "igned", "heiße", "appelle", "llamo", "nombre"), re.compile(rf"\b(?:{INTRODUCTIONS}),? (?P<name>{_PART}{_SURNAMES})")),
+    (tuple(FIRST_NAMES.split("|")), re.compile(rf"\b(?P<name>(?:{FIRST_NAMES})\b{_SURNAMES})")),
+    ((":",), re.compile(_IPV6)),
+    (tuple("0123456789"), re.compile(_IBAN)),
 )
 
 
@@ -131,6 +158,36 @@ def check_digit(digits: str) -> str:
     return str(-total % 10)
 
 
+def iban_check_digits(country: str, account: str) -> str:
+    """The two digits that make an international account number valid."""
+    return f"{98 - int(''.join(str(int(c, 36)) for c in account + country) + '00') % 97:02}"
+
+
+def is_meant(kind: str, text: str) -> bool:
+    """Whether a match is what its pattern looks for; other codes and times have the same form."""
+    if kind == "iban":
+        plain = text.replace(" ", "")
+        return iban_check_digits(plain[:2], plain[4:]) == plain[2:4]
+    if kind == "ipv6":
+        try:
+            ipaddress.IPv6Address(text)
+        except ValueError:
+            return False
+        return any(c.isdecimal() for c in text) and any(len(group) > 2 for group in text.split(":"))
+    return True
+
+
+def _ipv6_surrogate(key: bytes, text: str) -> str:
+    """Another address with zeros in the same groups, so that short forms stay short."""
+    groups = [int(g, 16) for g in ipaddress.IPv6Address(text).exploded.split(":")]
+    used = [k for k, g in enumerate(groups) if g]
+    for k, g in zip(used, permuted(key, f"ipv6:{used}", [groups[k] - 1 for k in used], [0xFFFF] * len(used))):
+        groups[k] = g + 1
+    new = ipaddress.IPv6Address(":".join(f"{g:x}" for g in groups))
+    new = new.compressed if "::" in text else ":".join(f"{g:x}" for g in groups)
+    return new.upper() if text != text.lower() else new
+
+
 def _name_part(key: bytes, part: str) -> str:
     """The surrogate of one word of a name; the last letter keeps the gender where a script has capitals."""
     if part in PARTICLES.split("|"):
@@ -161,6 +218,13 @@ def surrogate(key: bytes, kind: str, text: str) -> str:
         last = int(check_digit(body)) + int(digits[-1]) - int(check_digit(digits[:-1]))
         new = iter(body + str(last % 10))
         return re.sub(r"\d", lambda _: next(new), text)
+    if kind == "iban":
+        plain = text.replace(" ", "")
+        account = same_format(key, f"iban:{plain[:2]}", plain[4:])
+        new = iter(plain[:2] + iban_check_digits(plain[:2], account) + account)
+        return re.sub(r"[^ ]", lambda _: next(new), text)
+    if kind == "ipv6":
+        return _ipv6_surrogate(key, text)
     if kind == "access_key":
         return text[:4] + same_format(key, kind, text[4:])
     if kind == "secret" and not set(text.lower()) - set(_HEX):
@@ -170,13 +234,35 @@ def surrogate(key: bytes, kind: str, text: str) -> str:
     return same_format(key, kind.removeprefix("long_"), text)
 
 
+_RUN = re.compile(rf"[\w{_MARKS}]+")
+_BEGINS = re.compile(r"(?:\A|[.!?:\n][\"'”’)]*)\s*\Z")
+
+
+def _follows(text: str, at: int, forms: set[str]) -> bool:
+    """Whether one of the ``forms`` is the next word after ``at``."""
+    word = re.compile(rf" ({_WORD})").match(text, at)
+    return bool(word) and word[1] in forms
+
+
 def repeated_names(text: str, names: list[str]) -> Iterator[tuple[int, int, str]]:
-    """Where a text has words of the ``names`` found in it, also in capitals."""
+    """Where a text has words of the ``names`` found in it, also in capitals.
+
+    A name that is a common word too, such as Will or Brown, is left alone where
+    it begins a sentence, unless another word of a name follows.
+    """
     parts = {part for name in names for part in re.split("[ .-]+", name) if len(part) > 1} - set(PARTICLES.split("|"))
-    forms = sorted({form for part in parts for form in (part, part.upper()) if len(form) == len(part)}, key=len, reverse=True)
-    if forms:
-        for m in re.finditer(rf"(?<![\w{_MARKS}])(?:{'|'.join(map(re.escape, forms))})(?![\w{_MARKS}])", text):
-            yield *m.span(), "name"
+    forms = {form for part in parts for form in (part, part.upper()) if len(form) == len(part)}
+    if not forms:
+        return
+    # Whole words are looked up, so many names in a long text cost no more than few.
+    found = [m for m in _RUN.finditer(text) if m[0] in forms]
+    joined = sorted((form for form in forms if not _RUN.fullmatch(form)), key=len, reverse=True)
+    if joined:
+        found += re.finditer(rf"(?<![\w{_MARKS}])(?:{'|'.join(map(re.escape, joined))})(?![\w{_MARKS}])", text)
+    for m in found:
+        if m[0] in WORDS_TOO and _BEGINS.search(text, max(0, m.start() - 8), m.start()) and not _follows(text, m.end(), forms):
+            continue
+        yield *m.span(), "name"
 
 
 def entities(text: str) -> list[tuple[int, int, str]]:
@@ -184,7 +270,7 @@ def entities(text: str) -> list[tuple[int, int, str]]:
     found = []
     for marks, pattern in PATTERNS:
         if any(mark in text for mark in marks):
-            found += [(*m.span(m.lastgroup), m.lastgroup) for m in pattern.finditer(text)]
+            found += [(*m.span(m.lastgroup), m.lastgroup) for m in pattern.finditer(text) if is_meant(m.lastgroup, m[m.lastgroup])]
     found += repeated_names(text, [text[start:end] for start, end, kind in found if kind == "name"])
     for run in _NUMBER_LIKE.finditer(text):
         found += [(*m.span(), m.lastgroup) for m in _NUMBERS.finditer(text, *run.span())]
