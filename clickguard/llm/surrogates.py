@@ -188,6 +188,7 @@ def _ipv6_surrogate(key: bytes, text: str) -> str:
     return new.upper() if text != text.lower() else new
 
 
+@lru_cache(1 << 16)
 def _name_part(key: bytes, part: str) -> str:
     """The surrogate of one word of a name; the last letter keeps the gender where a script has capitals."""
     if part in PARTICLES.split("|"):
