@@ -8,6 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from clickguard.operators import signals
+from clickguard.plans.context import JobContext
 from clickguard.sources.tables import schema_of
 from clickguard.streaming import streams
 
@@ -26,6 +27,19 @@ def test_velocity_of_on_time_clicks_equals_trailing_counts(spark, out_dir):
     assert {r.click_id: r.cnt_5min for r in found.collect()} == wanted and found.count() == len(wanted)
 
 
+def test_velocity_keeps_few_states_and_only_recent_clicks(spark, out_dir):
+    """Many pairs share a state, and clicks that no later count needs are forgotten."""
+    start = dt.datetime(2026, 3, 1)
+    rows = [(i, f"AD{i % 1500}", "10.0.0.1", "Mobile", start + dt.timedelta(hours=i // 1500), None, None) for i in range(3000)]
+    spark.createDataFrame(rows, schema_of("raw_clicks")).coalesce(1).write.parquet(f"{out_dir}/raw_clicks.parquet")
+    found = streams.stream_click_velocity(spark, out_dir, out=f"{out_dir}/out")
+    assert found.count() == 3000 and found.where("cnt_5min <> 1").isEmpty()
+    states = spark.read.format("statestore").load(JobContext(spark, out_dir, f"{out_dir}/out").store.path("streams", "click_velocity/_checkpoint"))
+    assert 0 < states.count() <= streams.VELOCITY_GROUPS
+    kept = states.select(F.explode("value.groupState.click_ids").alias("click_id"))
+    assert kept.count() == 1500 and kept.where("click_id < 1500").isEmpty()
+
+
 def test_heavy_ips_are_found_in_any_order(spark, out_dir):
     """Thousands of rare IPs come first, the heavy ones last; the summary has room for 50."""
     rare = [(f"r{i}",) for i in range(3000)]
