@@ -6,42 +6,60 @@ import json
 import math
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickguard.operators.identity import parse_event_time
 from clickguard.sources.scratch import stored
 from clickguard.sources.store import list_names, read_text, write_text
 
-BANDS, BAND_ROWS = 50, 2  # two sets of similarity 0.3 share no band with probability 0.009
+LISTED_SLOTS = 64  # sets of at most so many slots are compared where they meet
 
 
 def lockstep_ips(enriched: DataFrame, min_shared: int = 3, min_similarity: float = 0.3) -> DataFrame:
     """Pairs of IP codes that clicked the same ads on the same days: (ip_a, ip_b, shared, similarity).
 
-    An IP's slots are its distinct (ad, UTC day).  Pairs that agree in a band of
-    MinHash values are compared slot by slot, so the numbers are exact and only
-    about one in a hundred of the least similar pairs is missed.  IPs with equal
-    slots are compared once for all.
+    An IP's slots are its distinct (ad, UTC day), in one order for all: the rarest
+    first.  IPs alike enough agree in one of their first slots, which leave out as
+    many of the busiest as they must share less one.  So IPs meet in rare slots, and
+    none is missed.  Small sets bring their slots along and are compared on the
+    spot, at the first slot they share; for large ones, of which there are few,
+    slots are joined again.  IPs with equal slots are compared once for all.
     """
     day = F.to_date(parse_event_time("click_time"))
     clicks = enriched.where("ip is not null and ad_id is not null").select("ip", "ad_id", day.alias("day")).where("day is not null")
     slots = stored(clicks.distinct().select("ip", F.xxhash64("ad_id", "day").alias("slot")))
-    hashes = [F.min(F.xxhash64("slot", F.lit(i))).alias(f"h{i}") for i in range(BANDS * BAND_ROWS)]
-    signed = slots.groupBy("ip").agg(F.count("*").alias("size"), F.sum(F.col("slot").cast("decimal(38,0)")).alias("total"), *hashes)
-    signed = stored(signed.where(F.col("size") >= min_shared).withColumn("set", F.xxhash64("size", "total", *[f"h{i}" for i in range(BANDS * BAND_ROWS)])))
-    sets = signed.groupBy("set").agg(F.min("ip").alias("ip"), F.first("size").alias("size"), *[F.first(f"h{i}").alias(f"h{i}") for i in range(BANDS * BAND_ROWS)])
-    bands = F.array(*[F.xxhash64(F.lit(b), *[f"h{b * BAND_ROWS + r}" for r in range(BAND_ROWS)]) for b in range(BANDS)])
-    banded = stored(sets.select("set", "ip", "size", F.explode(bands).alias("band")))
-
-    other = banded.select("band", F.col("set").alias("set_b"), F.col("ip").alias("of_b"), F.col("size").alias("size_b"))
-    alike = F.least("size", "size_b") >= F.lit(min_similarity) * F.greatest("size", "size_b")
-    found = banded.join(other, "band").where((F.col("set") < F.col("set_b")) & alike).select("set", "ip", "size", "set_b", "of_b", "size_b").distinct()
-    in_a, in_b = slots.toDF("ip", "slot"), slots.toDF("of_b", "slot")
-    shared = stored(found).join(in_a, "ip").join(in_b, ["of_b", "slot"]).groupBy("set", "set_b", "size", "size_b").agg(F.count("*").alias("shared"))
+    marks = [F.count("*").alias("size"), F.sum(F.col("slot").cast("decimal(38,0)")).alias("total"), F.bit_xor(F.xxhash64("slot")).alias("mark")]
+    signed = slots.groupBy("ip").agg(*marks).where(F.col("size") >= min_shared)
+    signed = stored(signed.select("ip", "size", F.xxhash64("size", "total", "mark").alias("set")))
+    sets = signed.groupBy("set").agg(F.min("ip").alias("ip"), F.first("size").alias("size"))
+
+    holders = slots.groupBy("slot").agg(F.count("*").alias("holders")).where("holders > 1")
+    held = slots.join(sets, "ip").join(holders, "slot", "left").withColumn("holders", F.coalesce("holders", F.lit(1)))
+    place = F.row_number().over(Window.partitionBy("set").orderBy("holders", "slot"))
+    held = stored(held.withColumn("place", place).where("holders > 1").select("set", "size", "slot", "place"))
+    least = F.greatest(F.lit(min_shared), F.ceil(F.lit(min_similarity) * F.col("size") - 1e-9))
+    first = held.where(F.col("place") <= F.col("size") - least + 1)
+    listed = held.where(F.col("size") <= LISTED_SLOTS).groupBy("set").agg(F.sort_array(F.collect_list(F.struct("place", "slot")))["slot"].alias("slots"))
+    small, large = first.join(listed, "set"), first.where(F.col("size") > LISTED_SLOTS)
+
+    def met(some: DataFrame, others: DataFrame) -> DataFrame:
+        others = others.select("slot", *[F.col(c).alias(f"{c}_b") for c in others.columns if c != "slot"])
+        # What they can share from their first common slot on must be enough.
+        most = F.least(F.col("size") - F.col("place"), F.col("size_b") - F.col("place_b")) + 1
+        enough = (most >= min_shared) & (most >= min_similarity * (F.col("size") + F.col("size_b") - most) - 1e-9)
+        return some.join(others, "slot").where(enough)
+
+    common = F.array_intersect("slots", "slots_b")
+    shared = met(small, small).where((F.col("set") < F.col("set_b")) & (F.get(common, F.lit(0)) == F.col("slot")) & (F.size(common) >= min_shared))
+    shared = shared.select("set", "set_b", "size", "size_b", F.size(common).cast("long").alias("shared"))
+    found = met(large, first).where((F.col("size_b") <= LISTED_SLOTS) | (F.col("set") < F.col("set_b"))).select("set", "size", "set_b", "size_b").distinct()
+    counted = stored(found).join(held.select("set", "slot"), "set").join(held.select(F.col("set").alias("set_b"), "slot"), ["set_b", "slot"])
+    counted = counted.groupBy("set", "set_b", "size", "size_b").agg(F.count("*").alias("shared"))
     same = sets.select("set", F.col("set").alias("set_b"), "size", F.col("size").alias("size_b"), F.col("size").alias("shared"))
     similarity = F.col("shared") / (F.col("size") + F.col("size_b") - F.col("shared"))
-    pairs = shared.unionByName(same).withColumn("similarity", similarity).where((F.col("shared") >= min_shared) & (F.col("similarity") >= min_similarity))
+    pairs = shared.unionByName(counted).unionByName(same).withColumn("similarity", similarity)
+    pairs = pairs.where((F.col("shared") >= min_shared) & (F.col("similarity") >= min_similarity))
 
     members = signed.select("set", "ip")
     named = pairs.join(members.toDF("set", "a"), "set").join(members.toDF("set_b", "b"), "set_b")

@@ -133,6 +133,16 @@ def test_lockstep_pairs_equal_a_look_at_all_pairs(spark):
     assert len(found) >= 0.95 * len(wanted) > 20
 
 
+def test_no_lockstep_pair_is_missed(spark):
+    """1,500 pairs that are just alike enough, one with long histories, and one of a long and a short one."""
+    day = dt.date(2026, 1, 1)
+    days = {2 * k: ("AD", k, range(3)) for k in range(1500)} | {2 * k + 1: ("AD", k, range(10)) for k in range(1500)}
+    days |= {9000: ("LONG", 0, range(100)), 9001: ("LONG", 0, range(40, 130)), 9002: ("LONG", 1, range(80)), 9003: ("LONG", 1, range(30))}
+    clicks = [(ip, f"{name}{k}", f"{day + dt.timedelta(n)} 01:00:00") for ip, (name, k, on) in days.items() for n in on]
+    found = {(r.ip_a, r.ip_b, r.shared) for r in rings.lockstep_ips(spark.createDataFrame(clicks, "ip long, ad_id string, click_time string")).collect()}
+    assert found == {(2 * k, 2 * k + 1, 3) for k in range(1500)} | {(9000, 9001, 60), (9002, 9003, 30)}
+
+
 def test_ring_risk_equals_a_long_walk(spark, out_dir):
     rng = random.Random(6)
     edges = [(a, b, rng.randrange(1, 5)) for a, b in sorted(random_edges(rng, 12, 8, 30))] + [("far", "away", 1)]
