@@ -82,6 +82,12 @@ def test_searches_at_once_agree(spark, out_dir):
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
 
 
+def test_the_first_stated_result_stays(spark, out_dir):
+    with ThreadPoolExecutor(8) as pool:
+        found = list(pool.map(lambda n: graph._State(spark, f"{out_dir}/stated").finish({"result": n}), range(40)))
+    assert len({r["result"] for r in found}) == 1
+
+
 def clusters_of(rows: list[tuple[int, float, float]], eps: float, min_points: int) -> dict[int, tuple[int, bool]]:
     """DBSCAN by looking at all pairs."""
     scaled = []
