@@ -14,6 +14,7 @@ from clickguard.operators import density, graph, ip_graph, linkage, rings
 from clickguard.operators.components import connected_components
 from clickguard.plans import jobs
 from clickguard.plans.context import JobContext
+from clickguard.sources.scratch import stored
 from clickguard.sources.tables import read_table
 
 
@@ -73,6 +74,22 @@ def test_graph_features_equal_peeling_by_hand(spark):
     assert found.count() == len({a for a, _ in edges})
 
 
+def test_core_rounds_take_only_sinking_nodes(spark, monkeypatch):
+    """A path peels from its ends, one node at a time, and a full block beside it is never looked at again."""
+    path = [(f"p{i:02}", f"p{i + 1:02}") for i in range(10)]
+    edges = path + [(f"ip:{a}", f"ad:{b}") for a in range(6) for b in range(6)]
+    sunk = []
+
+    def spied(df):
+        kept = stored(df)
+        sunk.extend(kept.collect() if "before" in df.columns else [])
+        return kept
+
+    monkeypatch.setattr(ip_graph, "stored", spied)
+    assert {r.node: r.core for r in ip_graph.core_numbers(spark.createDataFrame(edges, "src string, dst string")).collect()} == core_of(edges)
+    assert len(sunk) == 9  # the inner nodes of the path, from two to one
+
+
 def test_searches_at_once_agree(spark, out_dir):
     edges = spark.createDataFrame(sorted(random_edges(random.Random(9), 20, 20, 70)), "src string, dst string")
     with ThreadPoolExecutor(2) as pool:
