@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from clickguard.operators import datasets, metrics, models, signals
+from clickguard.operators import datasets, downloads, metrics, models, signals
 from clickguard.plans import jobs, learning
 from clickguard.plans.context import JobContext
 from clickguard.sources.tables import read_table
@@ -79,3 +79,16 @@ def test_download_model_of_one_class(spark, sf_small, out_dir):
     read_table(spark, sf_small, "source_clicks").withColumn("is_attributed", F.lit(0)).write.parquet(f"{out_dir}/source_clicks.parquet")
     found = learning.train_download_model(spark, out_dir, out=f"{out_dir}/out")
     assert found.count() > 0 and {r[0] for r in found.select("pred_proba").distinct().collect()} == {0.0}
+
+
+def test_downloads_are_scored_once_for_all_metrics(spark):
+    scored = spark.sparkContext.accumulator(0)
+
+    def score(downloaded: int) -> float:
+        scored.add(1)
+        return 0.25 + downloaded / 2
+
+    rows = spark.range(40).select((F.col("id") % 4 == 0).cast("int").alias("downloaded"))
+    found = downloads.evaluate_downloads(rows.withColumn("pred_proba", F.udf(score, "double")("downloaded")))
+    assert found == {"rows": 40, "downloads": 10, "roc_auc": 1.0, "average_precision": 1.0}
+    assert scored.value == 40
