@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import math
 import uuid
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from clickguard.sources.scratch import stored
 from clickguard.sources.store import list_names, read_text, write_text
 
 LISTED_SLOTS = 64  # sets of at most so many slots are compared where they meet
+BLOCK_LINKS = 1 << 19  # links of the risk graph that are held at once, about
 
 
 def lockstep_ips(enriched: DataFrame, min_shared: int = 3, min_similarity: float = 0.3) -> DataFrame:
@@ -73,47 +77,103 @@ def known_ring_nodes(enriched: DataFrame, known_until) -> DataFrame:
     return enriched.where(known & F.col("ip").isNotNull()).select(F.concat(F.lit("ip:"), F.col("ip").cast("string")).alias("node")).distinct()
 
 
+def _walk(edges: DataFrame, known: DataFrame, put) -> dict:
+    """Tables of the graph for ``spread_risk``, written by ``put``: its nodes, its links in blocks, and the first values.
+
+    Nodes get 64-bit hashes as numbers, drawn again if two names share one.  The
+    blocks are built around ``dst`` nodes, each whole in one block, and keep those
+    of one ``src`` node together unless it has very many.
+    """
+    ends = edges.select("weight", F.inline(F.array(*[F.struct(F.col(c).alias("node"), F.lit(c == "src").alias("is_src")) for c in ("src", "dst")])))
+    nodes = ends.groupBy("node").agg(F.sum("weight").cast("double").alias("total"), F.bool_or("is_src").alias("is_src"), F.bool_or(~F.col("is_src")).alias("is_dst"))
+    nodes = stored(nodes.join(known.withColumn("is_known", F.lit(True)), "node", "left").withColumn("is_known", F.coalesce("is_known", F.lit(False))))
+    size, starts, mixed = nodes.agg(F.count("*"), F.count_if("is_known"), F.count_if(F.col("is_src") & F.col("is_dst"))).first()
+    seed = next(n for n in itertools.count() if nodes.select(F.xxhash64(F.lit(n), "node").alias("id")).distinct().count() == size)
+    start = F.when(F.col("is_known"), 1.0 / max(starts, 1)).otherwise(0.0)
+    nodes = nodes.withColumns({"id": F.xxhash64(F.lit(seed), "node"), "start": start})
+
+    links = edges.select(F.xxhash64(F.lit(seed), "src").alias("a"), F.xxhash64(F.lit(seed), "dst").alias("b"), F.col("weight").cast("double").alias("weight"))
+    if mixed:  # every node then stands on both sides
+        links = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"), "weight"))
+        nodes = nodes.withColumns({"is_src": F.lit(True), "is_dst": F.lit(True)})
+    rows = edges.count() * (2 if mixed else 1)
+    busy = links.groupBy("a").count().where(F.col("count") > max(1000, rows >> 17)).select("a", F.lit(True).alias("busy"))
+    tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = max(3 * tasks, rows // BLOCK_LINKS)
+    whole = Window.partitionBy("b")
+    home = F.coalesce(F.min(F.when(F.col("busy").isNull(), F.col("a"))).over(whole), F.col("b"))
+    links = links.join(F.broadcast(busy), "a", "left").select(
+        F.pmod(F.xxhash64(home), F.lit(blocks)).cast("int").alias("block"), "a", "b", "weight", (F.col("weight") / F.sum("weight").over(whole)).alias("back")
+    )
+    links = links.join(nodes.where("is_dst and is_known").select(F.col("id").alias("b"), "start"), "b", "left").withColumn("start", F.coalesce("start", F.lit(0.0)))
+    at = {"nodes": put(nodes), "links": put(links), "mixed": bool(mixed), "starts": starts, "round": 0, "omega": 0.0}
+    met = edges.sparkSession.read.parquet(at["links"]).groupBy(F.col("a").alias("id")).agg(F.collect_set("block").alias("blocks"))
+    values = nodes.where("is_src").select("id", "total", "start", F.col("start").alias("now"), F.lit(0.0).alias("before"))
+    return at | {"values": put(values.join(met, "id"))}
+
+
+def _steps(links: DataFrame, values: DataFrame, restart: float, there_and_back: bool) -> DataFrame:
+    """(id, moved): what one step from the ``src`` nodes brings to the ``dst`` nodes, or a second one back to the ``src`` nodes."""
+
+    def move(links: pa.Table, values: pa.Table) -> pa.Table:
+        a, b, weight, back, start = (links.column(c).to_numpy() for c in ("a", "b", "weight", "back", "start"))
+        ids, flow = values.column("id").to_numpy(), values.column("flow").to_numpy()
+        order = np.argsort(ids)
+        place = order[np.searchsorted(ids, a, sorter=order)]
+        names, first, code = np.unique(b, return_index=True, return_inverse=True)
+        reached = (1 - restart) * np.bincount(code, weight * flow[place]) + restart * start[first]
+        if not there_and_back:
+            return pa.table({"id": names, "moved": reached})
+        return pa.table({"id": ids, "moved": np.bincount(place, back * reached[code], len(ids))})
+
+    sent = values.select(F.explode("blocks").alias("block"), "id", (F.col("now") / F.col("total")).alias("flow"))
+    return links.groupBy("block").cogroup(sent.groupBy("block")).applyInArrow(move, "id long, moved double")
+
+
 def spread_risk(edges: DataFrame, known: DataFrame, folder: str, restart: float = 0.15, tolerance: float = 1e-10) -> DataFrame:
     """Long-run shares of a random walk that keeps returning to ``known(node)``: (node, is_known, risk, lift).
 
-    ``edges(src, dst, weight)`` are undirected.  The plain iteration loses a factor
-    of ``1 - restart`` of its error a round.  On undirected graphs Chebyshev's
-    weights, which mix in the round before, square that pace or better.  Rounds are
-    stored in ``folder``; a stopped run goes on from the last one.
+    ``edges(src, dst, weight)`` are undirected and read several times; half the work is saved if no node is
+    both a ``src`` and a ``dst``.  A round takes two steps, to the ``dst`` nodes and
+    back, so only values of ``src`` nodes are kept and moved; the links stay where
+    they are.  Chebyshev's weights, which mix in the round before, need the fewest
+    rounds.  These are stored in ``folder``; a stopped run goes on from the last one.
     """
     spark = edges.sparkSession
-    records = sorted(n for n in list_names(spark, f"{folder}/rounds") if n.endswith(".json"))
-    if records:
-        at = json.loads(read_text(spark, f"{folder}/rounds/{records[-1]}"))
-    else:
-        both = edges.select("src", "dst", "weight").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
-        both = stored(both.groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("weight")))
-        nodes = both.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("total"))
-        nodes = nodes.join(known.withColumn("is_known", F.lit(True)), "node", "left").withColumn("is_known", F.coalesce("is_known", F.lit(False)))
-        links, values = f"{folder}/tables/{uuid.uuid4().hex}", f"{folder}/tables/{uuid.uuid4().hex}"
-        nodes = stored(nodes)
-        starts = nodes.where("is_known").count()
-        start = F.when(F.col("is_known"), 1.0 / max(starts, 1)).otherwise(0.0)
-        both.join(nodes.select(F.col("node").alias("src"), "total"), "src").select("src", "dst", (F.col("weight") / F.col("total")).alias("share")).write.parquet(links)
-        nodes.select("*", start.alias("start"), start.alias("now"), F.lit(0.0).alias("before")).write.parquet(values)
-        at = {"links": links, "values": values, "round": 0, "omega": 0.0, "starts": starts}
-
-    links, pace = spark.read.parquet(at["links"]), 1 - restart
-    rounds = math.ceil(math.log(tolerance) / math.log(pace / (1 + math.sqrt(1 - pace * pace)))) if at["starts"] else 0
-    while at["round"] < rounds:
-        values = spark.read.parquet(at["values"])
-        for _ in range(2):  # rounds in one job
+
+    def put(df: DataFrame) -> str:
+        path = f"{folder}/tables/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return path
+
+    records = sorted(n for n in list_names(spark, f"{folder}/walk") if n.endswith(".json"))
+    at = json.loads(read_text(spark, f"{folder}/walk/{records[-1]}")) if records else _walk(edges, known, put)
+    # Two steps shrink a value by up to pace * pace and never turn its sign: the weights are for that range.
+    pace = 1 - restart
+    middle = 1 - pace * pace / 2
+    spread = (1 - middle) / middle
+    rounds = math.ceil(math.log(tolerance) / math.log(spread / (1 + math.sqrt(1 - spread * spread)))) if at["starts"] else 0
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    links = spark.read.parquet(at["links"]).repartition(tasks, "block").sortWithinPartitions("block").persist()
+    try:
+        while at["round"] < rounds:
             at["round"] += 1
-            at["omega"] = {1: 1.0, 2: 2 / (2 - pace * pace)}.get(at["round"]) or 1 / (1 - pace * pace * at["omega"] / 4)
-            moved = links.join(values.select(F.col("node").alias("src"), "now"), "src").groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("share") * F.col("now")).alias("moved"))
-            plain = F.lit(pace) * F.coalesce("moved", F.lit(0.0)) + F.lit(restart) * F.col("start")
-            mixed = F.lit(at["omega"]) * (plain - F.col("before")) + F.col("before")
-            values = values.join(moved, "node", "left").select("node", "total", "is_known", "start", mixed.alias("next"), F.col("now").alias("before")).withColumnRenamed("next", "now")
-        at["values"] = f"{folder}/tables/{uuid.uuid4().hex}"
-        values.write.parquet(at["values"])
-        write_text(spark, f"{folder}/rounds/{at['round']:06d}-{uuid.uuid4().hex}.json", json.dumps(at))
-
-    values = spark.read.parquet(at["values"])
-    sums = values.agg(F.sum("total").alias("all"), F.sum("now").alias("risks")).first()
-    risk = F.greatest(F.col("now"), F.lit(0.0)) / F.lit(sums["risks"] or 1.0)
-    return values.select("node", "is_known", risk.alias("risk"), (risk / (F.col("total") / F.lit(sums["all"] or 1.0))).alias("lift"))
+            at["omega"] = {1: 1.0, 2: 2 / (2 - spread * spread)}.get(at["round"]) or 1 / (1 - spread * spread * at["omega"] / 4)
+            values = spark.read.parquet(at["values"])
+            moved = _steps(links, values, restart, there_and_back=True).groupBy("id").agg(F.sum("moved").alias("moved"))
+            change = F.lit(restart) * F.col("start") + F.lit(pace) * F.col("moved") - F.col("now")
+            mixed = F.lit(at["omega"]) * (F.col("now") + change / F.lit(middle) - F.col("before")) + F.col("before")
+            at["values"] = put(values.join(moved, "id").select("id", "total", "start", mixed.alias("now"), F.col("now").alias("before"), "blocks"))
+            write_text(spark, f"{folder}/walk/{at['round']:06d}-{uuid.uuid4().hex}.json", json.dumps(at))
+        values = spark.read.parquet(at["values"])
+        risks = values.select("id", "now")
+        if not at["mixed"]:
+            risks = risks.unionByName(_steps(links, values, restart, there_and_back=False).toDF("id", "now"))
+        risks = stored(risks)
+    finally:
+        links.unpersist()
+
+    nodes = spark.read.parquet(at["nodes"])
+    all_risks, all_totals = risks.agg(F.sum("now")).first()[0], nodes.agg(F.sum("total")).first()[0]
+    risk = F.greatest(F.col("now"), F.lit(0.0)) / F.lit(all_risks or 1.0)
+    return nodes.join(risks, "id").select("node", "is_known", risk.alias("risk"), (risk / (F.col("total") / F.lit(all_totals or 1.0))).alias("lift"))

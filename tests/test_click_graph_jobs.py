@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import random
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 import pytest
 
 from clickguard.operators import density, graph, ip_graph, linkage, rings
@@ -15,6 +17,7 @@ from clickguard.operators.components import connected_components
 from clickguard.plans import jobs
 from clickguard.plans.context import JobContext
 from clickguard.sources.scratch import stored
+from clickguard.sources.store import list_names, read_text
 from clickguard.sources.tables import read_table
 
 
@@ -192,6 +195,29 @@ def test_ring_risk_equals_a_long_walk(spark, out_dir):
     assert {(r.is_known, r.risk, r.lift) for r in nobody} == {(False, 0.0, 0.0)}
 
 
+def test_ring_risk_where_nodes_stand_on_both_sides(spark, out_dir):
+    """A triangle with a tail; its known node is reached from either side of an edge."""
+    edges = [("a", "b", 1), ("b", "c", 2), ("c", "a", 1), ("c", "d", 3)]
+    links = np.zeros((4, 4))
+    for u, v, w in edges:
+        i, j = "abcd".index(u), "abcd".index(v)
+        links[i, j] += w
+        links[j, i] += w
+    risk = np.linalg.solve(np.eye(4) - 0.5 * links / links.sum(0), 0.5 * np.eye(4)[3])
+    rows, known = spark.createDataFrame(edges, "src string, dst string, weight long"), spark.createDataFrame([("d",)], "node string")
+    found = rings.spread_risk(rows, known, out_dir, restart=0.5)
+    assert {r.node: r.risk for r in found.collect()} == pytest.approx(dict(zip("abcd", risk)), abs=1e-8)
+
+
+def test_ring_risk_moves_values_instead_of_links(spark, out_dir):
+    """A round stores values of the IPs alone, not of the many e-mails between them."""
+    edges = spark.range(2000).selectExpr("concat('ip:', id % 10) as src", "concat('email:', id) as dst", "1L as weight")
+    found = rings.spread_risk(edges, spark.createDataFrame([("ip:1",)], "node string"), out_dir, restart=0.5)
+    assert found.count() == 2010
+    last = max(n for n in list_names(spark, f"{out_dir}/walk") if n.endswith(".json"))
+    assert spark.read.parquet(json.loads(read_text(spark, f"{out_dir}/walk/{last}"))["values"]).count() == 10
+
+
 def test_linked_users_are_those_of_the_rings(spark, sf_mid, out_dir):
     """The ring labels, which the job must not see, confirm most of its pairs."""
     found = jobs.link_user_identities(spark, sf_mid, out=out_dir)
